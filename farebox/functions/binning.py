@@ -71,7 +71,7 @@ def bin_index(value: Column | str, spec: BinSpec) -> Column:
 def bin_label(index: Column | str, spec: BinSpec) -> Column:
     """The label of a bin index; null for a null index."""
     i = F.col(index) if isinstance(index, str) else index
-    return F.element_at(F.array(*[F.lit(x) for x in spec.labels]), i + 1)
+    return F.when(i.isNotNull(), F.element_at(F.array(*[F.lit(x) for x in spec.labels]), i + 1))
 
 
 def tip_share(tip: Column | str, total: Column | str) -> Column:

@@ -14,6 +14,11 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import DoubleType
+
+from farebox.functions.workers import ship_package
+
+ship_package()
 
 _EPS = 1e-15
 _TINY = 1e-300
@@ -66,7 +71,7 @@ def chi2_survival(statistic: float, dof: float) -> float:
     return _upper_fraction(a, x)
 
 
-@pandas_udf("double")
+@pandas_udf(DoubleType())
 def _chi2_tail(statistic: pd.Series, dof: pd.Series) -> pd.Series:
     return pd.Series([chi2_survival(s, d) for s, d in zip(statistic, dof)], dtype="float64")
 
