@@ -22,12 +22,13 @@ ROUTE_PARTS_SCHEMA = StructType(
     ]
 )
 # Order of route reports: busiest hour block first, then busiest route.
-ROUTE_ORDER = [F.col("hour").desc_nulls_last(), F.col("n_trips").desc(), "pu_zone", "do_zone"]
+def route_order() -> list:
+    return [F.col("hour").desc_nulls_last(), F.col("n_trips").desc(), "pu_zone", "do_zone"]
 
 
 def routes_by_pickup_hour_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     routes = demand.routes_by(extract(spark, data_dir), "hour", "pickup")
-    return publish_parts(spark, routes, "routes_by_pickup_hour", ROUTE_ORDER)
+    return publish_parts(spark, routes, "routes_by_pickup_hour", route_order())
 
 
 def routes_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,17 +67,18 @@ def dropoff_hotspots_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return _hotspots(spark, data_dir, "hour", "dropoff")
 
 
-_MONTH_ORDER = [F.col("month").desc(), F.col("n_trips").desc(), "zone_id"]
+def _month_order() -> list:
+    return [F.col("month").desc(), F.col("n_trips").desc(), "zone_id"]
 
 
 def pickup_hotspots_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per pickup zone and month, written as CSV parts, busiest first within each month."""
-    return publish_parts(spark, _hotspots(spark, data_dir, "month", "pickup"), "pickup_hotspots_by_month", _MONTH_ORDER)[0]
+    return publish_parts(spark, _hotspots(spark, data_dir, "month", "pickup"), "pickup_hotspots_by_month", _month_order())[0]
 
 
 def dropoff_hotspots_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips per drop-off zone and month, written as CSV parts, busiest first within each month."""
-    return publish_parts(spark, _hotspots(spark, data_dir, "month", "dropoff"), "dropoff_hotspots_by_month", _MONTH_ORDER)[0]
+    return publish_parts(spark, _hotspots(spark, data_dir, "month", "dropoff"), "dropoff_hotspots_by_month", _month_order())[0]
 
 
 def compact_route_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +89,7 @@ def compact_route_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     _, parts = routes_by_pickup_hour_parts(spark, data_dir)
     dst = output_folder(spark, "compact_route_parts")
-    return compact_parts(spark, parts, dst, ROUTE_PARTS_SCHEMA, ROUTE_ORDER)
+    return compact_parts(spark, parts, dst, ROUTE_PARTS_SCHEMA, route_order())
 
 
 def _routes_sql(side: str) -> str:

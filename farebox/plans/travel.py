@@ -105,19 +105,20 @@ def speed_band_by_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return travel.speed_band(travel.speed_profile(_speeds(spark, data_dir), "weekday"))
 
 
-_FASTEST_FIRST = ["hour", F.col("avg_speed").desc(), "zone_id"]
+def _fastest_first() -> list:
+    return ["hour", F.col("avg_speed").desc(), "zone_id"]
 
 
 def speed_by_pickup_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of speed per pickup zone and hour, as a report, fastest first within each hour."""
     stats = travel.speed_by_zone_hour(_speeds(spark, data_dir), "pickup")
-    return publish_report(spark, stats, "speed_by_pickup_zone_hour", _FASTEST_FIRST)
+    return publish_report(spark, stats, "speed_by_pickup_zone_hour", _fastest_first())
 
 
 def speed_by_dropoff_zone_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and spread of speed per drop-off zone and hour, as a report, fastest first within each hour."""
     stats = travel.speed_by_zone_hour(_speeds(spark, data_dir), "dropoff")
-    return publish_report(spark, stats, "speed_by_dropoff_zone_hour", _FASTEST_FIRST)
+    return publish_report(spark, stats, "speed_by_dropoff_zone_hour", _fastest_first())
 
 
 def speed_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
