@@ -59,12 +59,42 @@ RATIO_BINS = make_bins([k / 100 for k in range(0, 51)], ["=0.0"], ">0.5")
 RATIO_WIDE_BINS = make_bins([k / 50 for k in range(0, 51)], ["=0.0"], ">1.0")
 
 
+def _uniform_step(edges: tuple[float, ...]) -> float | None:
+    """The common step of evenly spaced edges (within float noise), else None."""
+    if len(edges) < 3:
+        return None
+    step = (edges[-1] - edges[0]) / (len(edges) - 1)
+    if step <= 0 or any(abs((b - a) - step) > 1e-9 * max(1.0, abs(step)) for a, b in zip(edges, edges[1:])):
+        return None
+    return step
+
+
 def bin_index(value: Column | str, spec: BinSpec) -> Column:
-    """Number of edges strictly below ``value``; null for null or NaN."""
+    """Number of edges strictly below ``value``; null for null or NaN.
+
+    Short edge lists compare against every edge. Long evenly spaced lists
+    guess the bin arithmetically and correct the guess by comparing with the
+    two neighbouring edges themselves, so the result is the same exact count
+    while the generated code stays small enough for the JIT.
+    """
     v = F.col(value) if isinstance(value, str) else value
-    count = F.lit(0)
-    for edge in spec.edges:
-        count = count + (v > F.lit(edge)).cast("int")
+    edges = spec.edges
+    step = _uniform_step(edges)
+    if step is None or len(edges) <= 16:
+        count = F.lit(0)
+        for edge in edges:
+            count = count + (v > F.lit(edge)).cast("int")
+    else:
+        n = len(edges)
+        arr = F.array(*[F.lit(e) for e in edges])
+        scaled = F.least(F.greatest((v - F.lit(edges[0])) / F.lit(step), F.lit(1.0)), F.lit(float(n)))
+        guess = F.ceil(scaled).cast("int")
+        count = (
+            F.when(v <= F.lit(edges[0]), F.lit(0))
+            .when(v <= F.element_at(arr, guess), guess - 1)
+            .when((guess < n) & (v > F.try_element_at(arr, guess + 1)), guess + 1)
+            .otherwise(guess)
+        )
     return F.when(v.isNotNull() & ~F.isnan(v), count)
 
 

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading and trailing white space of a cell.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from both ends of a cell: space, tab, line feed, carriage return, form feed, vertical tab.
+_WHITE_SPACE = " \t\n\r\f\u000b"
 # Whole-cell patterns: signed integer, unsigned digit string, decimal number.
 SIGNED_INT = r"^-?[0-9]+$"
 DIGITS = r"^[0-9]+$"
@@ -21,7 +21,7 @@ STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}( UTC)?$"
 
 def trimmed(cell: Column | str) -> Column:
     """The cell without surrounding white space."""
-    return F.regexp_replace(F.col(cell) if isinstance(cell, str) else cell, _EDGE_SPACE, "")
+    return F.trim(F.col(cell) if isinstance(cell, str) else cell, F.lit(_WHITE_SPACE))
 
 
 def parse_int(cell: Column | str, signed: bool = True) -> Column:

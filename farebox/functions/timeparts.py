@@ -27,22 +27,26 @@ def calendar_keys(ts: Column | str, prefix: str = "") -> list[Column]:
     ]
 
 
+def _since_epoch(ts: Column) -> Column:
+    """Day-time interval from 1970-01-01 00:00:00 to the wall-clock value: plain arithmetic, no zone."""
+    return ts - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 def wall_seconds(ts: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00:00 of the wall-clock value (fraction dropped)."""
-    ts = _col(ts)
-    return (
-        F.unix_date(F.to_date(ts)).cast("bigint") * 86400
-        + F.hour(ts) * 3600
-        + F.minute(ts) * 60
-        + F.second(ts)
-    )
+    """Whole seconds since 1970-01-01 00:00:00 of the wall-clock value (fraction dropped, i.e. floored).
+
+    Casting the interval truncates toward zero, which is the floor except
+    for stamps before 1970 with a fraction; those step down one second.
+    """
+    iv = _since_epoch(_col(ts))
+    secs = iv.cast("bigint")
+    before_epoch_with_fraction = (secs <= 0) & (iv.cast("decimal(24,6)") < secs.cast("decimal(24,6)"))
+    return F.when(before_epoch_with_fraction, secs - 1).otherwise(secs)
 
 
 def wall_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00:00 of the wall-clock value."""
-    ts = _col(ts)
-    whole_minutes = F.unix_date(F.to_date(ts)).cast("bigint") * 1440 + F.hour(ts) * 60 + F.minute(ts)
-    return whole_minutes * 60_000_000 + (F.date_part(F.lit("SECOND"), ts) * 1_000_000).cast("bigint")
+    return (_since_epoch(_col(ts)).cast("decimal(24,6)") * 1_000_000).cast("bigint")
 
 
 def duration_s(start: Column | str, end: Column | str) -> Column:
@@ -61,10 +65,11 @@ def speed_mph(distance: Column | str, seconds: Column | str) -> Column:
 def midpoint(start: Column | str, end: Column | str) -> Column:
     """Start plus half the signed duration, truncated to microseconds toward ``start``.
 
-    The result lies between the stamps even for reversed trips.
+    The result lies between the stamps even for reversed trips. The half is
+    added as a day-time interval, which on TIMESTAMP_NTZ is plain arithmetic.
     """
     delta = wall_micros(end) - wall_micros(start)
     # delta - delta % 2 is even and keeps delta's sign, so halving it is exact
     # and truncates toward zero, that is toward the start stamp.
-    half = ((delta - delta % 2) / 2).cast("bigint")
-    return F.timestamp_add("MICROSECOND", half, _col(start))
+    half_seconds = ((delta - delta % 2) / 2).cast("decimal(24,0)") / 1_000_000
+    return _col(start) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), half_seconds.cast("decimal(18,6)"))

@@ -150,9 +150,11 @@ def plausible_trips(t: DataFrame, distance=(0.5, 100.0), speed=(1.0, 300.0)) ->
     null and NaN fail. The speed check adds ``duration_s`` and ``speed``.
     """
     lo, hi = distance
-    cond = _finite("trip_distance") & (F.col("trip_distance") > lo) & (F.col("trip_distance") < hi)
+    # Null and NaN distances fail the upper bound (NaN sorts above every number).
+    cond = (F.col("trip_distance") > lo) & (F.col("trip_distance") < hi)
     if speed is None:
         return t.filter(cond)
     slo, shi = speed
     t = with_speed(t)
-    return t.filter(cond & _finite("speed") & (F.col("speed") > slo) & (F.col("speed") < shi))
+    # A null speed fails both comparisons, and NaN fails the upper one.
+    return t.filter(cond & (F.col("speed") > slo) & (F.col("speed") < shi))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.binning import (
@@ -75,11 +75,18 @@ def coarse_tip_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.coarsen_histogram(hist, 41, 50)
 
 
+def _binnable(c: str) -> Column:
+    return F.col(c).isNotNull() & ~F.isnan(F.col(c))
+
+
 def _test(t: DataFrame, row, row_bins: BinSpec | None, col: str, col_bins: BinSpec) -> DataFrame:
     row_key = bin_index(row, row_bins) if row_bins else F.col(row)
+    # Rows without a row or column category are left out; testing the raw values
+    # keeps the bin expressions out of the scan filter.
+    known = (_binnable(row) if row_bins else F.col(row).isNotNull()) & _binnable(col)
     cells = (
-        t.select(row_key.alias("r"), bin_index(col, col_bins).alias("c"))
-        .filter(F.col("r").isNotNull() & F.col("c").isNotNull())
+        t.filter(known)
+        .select(row_key.alias("r"), bin_index(col, col_bins).alias("c"))
         .groupBy("r", "c")
         .agg(F.count(F.lit(1)).alias("n"))
     )

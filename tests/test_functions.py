@@ -61,17 +61,26 @@ def test_duration_is_wall_clock(spark, zone):
     assert rows[2].v == 12.0 and rows[3].v is None and math.isnan(rows[4].v)
 
 
-def test_midpoint_truncates_toward_pickup(spark):
-    rows = spark.createDataFrame(
-        [
-            (dt.datetime(2018, 1, 1, 8, 50), dt.datetime(2018, 1, 1, 9, 30)),
-            (dt.datetime(2018, 1, 1, 0, 0, 0, 3), dt.datetime(2018, 1, 1, 0, 0, 0, 0)),
-            (dt.datetime(2018, 1, 1, 0, 0, 0, 0), dt.datetime(2018, 1, 1, 0, 0, 0, 3)),
-            (None, dt.datetime(2018, 1, 1)),
-        ],
-        "a timestamp_ntz, b timestamp_ntz",
-    ).select(midpoint("a", "b").alias("m")).collect()
+@pytest.mark.parametrize("zone", ["UTC", "America/New_York"])
+def test_midpoint_truncates_toward_pickup(spark, zone):
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        rows = spark.createDataFrame(
+            [
+                (dt.datetime(2018, 1, 1, 8, 50), dt.datetime(2018, 1, 1, 9, 30)),
+                (dt.datetime(2018, 1, 1, 0, 0, 0, 3), dt.datetime(2018, 1, 1, 0, 0, 0, 0)),
+                (dt.datetime(2018, 1, 1, 0, 0, 0, 0), dt.datetime(2018, 1, 1, 0, 0, 0, 3)),
+                (None, dt.datetime(2018, 1, 1)),
+                (dt.datetime(2018, 3, 11, 1, 50), dt.datetime(2018, 3, 11, 2, 10)),
+                (dt.datetime(1969, 12, 31, 23, 59, 59, 500000), dt.datetime(1970, 1, 1, 0, 0, 0, 500000)),
+            ],
+            "a timestamp_ntz, b timestamp_ntz",
+        ).select(midpoint("a", "b").alias("m"), duration_s("a", "b").alias("s")).collect()
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
     assert rows[0].m == dt.datetime(2018, 1, 1, 9, 10)
+    assert rows[4].m == dt.datetime(2018, 3, 11, 2, 0)
+    assert rows[5].s == 1 and rows[5].m == dt.datetime(1970, 1, 1, 0, 0, 0)
     assert rows[1].m == dt.datetime(2018, 1, 1, 0, 0, 0, 2)
     assert rows[2].m == dt.datetime(2018, 1, 1, 0, 0, 0, 1)
     assert rows[3].m is None
@@ -135,3 +144,20 @@ def test_bin_index_uses_native_expressions(spark):
     df = spark.range(3).select(F.col("id").cast("double").alias("v"))
     plan = df.select(bin_index("v", TOTAL_BINS))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+@pytest.mark.parametrize("spec", [TIP_BINS, RATIO_BINS, RATIO_WIDE_BINS, TOTAL_BINS], ids=["tip", "ratio", "wide", "total"])
+def test_bin_index_equals_brute_force(spark, spec):
+    import random
+
+    rng = random.Random(11)
+    values = []
+    for e in spec.edges:
+        values += [e, math.nextafter(e, math.inf), math.nextafter(e, -math.inf), round(e, 9)]
+    lo, hi = spec.edges[0], spec.edges[-1]
+    values += [rng.uniform(lo - 1, hi + 1) for _ in range(2000)]
+    values += [round(rng.randint(0, 3000) / rng.randint(1, 3000), 9) for _ in range(2000)]
+    values += [-1e300, 1e300, float("inf"), float("-inf")]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r.b for r in df.select(bin_index("v", spec).alias("b")).collect()]
+    assert got == [sum(1 for e in spec.edges if v > e) for v in values]
