@@ -68,7 +68,8 @@ def midpoint(start: Column | str, end: Column | str) -> Column:
     The result lies between the stamps even for reversed trips. The half is
     added as a day-time interval, which on TIMESTAMP_NTZ is plain arithmetic.
     """
-    delta = wall_micros(end) - wall_micros(start)
+    # Signed microseconds between the stamps: interval subtraction on TIMESTAMP_NTZ is plain arithmetic.
+    delta = ((_col(end) - _col(start)).cast("decimal(24,6)") * 1_000_000).cast("bigint")
     # delta - delta % 2 is even and keeps delta's sign, so halving it is exact
     # and truncates toward zero, that is toward the start stamp.
     half_seconds = ((delta - delta % 2) / 2).cast("decimal(24,0)") / 1_000_000
