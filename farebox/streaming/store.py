@@ -10,10 +10,16 @@ query resumes where it left off without losing or double-counting rows. If a
 batch is replayed after a failure, its rows are the same full values again,
 so taking the latest row per key stays exact. No watermark is set: a late
 row still updates its key.
+
+The change log is partitioned by batch id. :func:`snapshot` folds it into a
+full table as of the latest batch; readers then take that snapshot plus only
+the later batches (partition pruning skips the rest), so reading stays
+proportional to the number of keys, not to the number of batches.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +49,9 @@ def start_keyed(aggregated: DataFrame, folder: str, name: str | None = None, ava
     changes = f"{folder}/changes"
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(changes)
+        batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
+            BATCH_COL
+        ).parquet(changes)
 
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.foreachBatch(append)
@@ -53,6 +61,25 @@ def start_keyed(aggregated: DataFrame, folder: str, name: str | None = None, ava
     return writer.start()
 
 
+def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[str | None, int]:
+    """Path and batch id of the newest snapshot, or (None, -1).
+
+    Snapshot files become visible only when their write job commits, so a
+    snapshot that is listed is complete.
+    """
+    try:
+        files = spark.read.parquet(f"{folder}/snapshots").inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None, -1
+        raise
+    ids = {int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))}
+    if not ids:
+        return None, -1
+    best = max(ids)
+    return f"{folder}/snapshots/upto={best}", best
+
+
 def current(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType) -> DataFrame:
     """The result table: for each key, its row from the latest batch that touched it.
 
@@ -60,16 +87,46 @@ def current(spark: SparkSession, folder: str, keys: Sequence[str], schema: Struc
     """
     values = [f.name for f in schema.fields if f.name not in keys]
     full = StructType(schema.fields + [StructField(BATCH_COL, LongType())])
+    snap_path, snap_id = _latest_snapshot(spark, folder)
+    parts = []
+    if snap_path is not None:
+        parts.append(spark.read.schema(full).parquet(snap_path))
     try:
-        log = spark.read.schema(full).parquet(f"{folder}/changes")
+        changes = spark.read.schema(full).parquet(f"{folder}/changes")
+        parts.append(changes.filter(F.col(BATCH_COL) > snap_id))
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
+    if not parts:
         return spark.createDataFrame([], schema)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
+def snapshot(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType) -> int:
+    """Fold the change log into a snapshot as of its latest batch; returns that batch id.
+
+    The snapshot is written to a new folder ``snapshots/upto=<id>`` and used
+    by readers once complete; nothing is deleted.
+    """
+    table = current(spark, folder, keys, schema)
+    full = StructType(schema.fields + [StructField(BATCH_COL, LongType())])
+    try:
+        last = spark.read.schema(full).parquet(f"{folder}/changes").agg(F.max(BATCH_COL)).first()[0]
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return -1
+    _, snap_id = _latest_snapshot(spark, folder)
+    if last is None or last <= snap_id:
+        return snap_id
+    table.withColumn(BATCH_COL, F.lit(last).cast("bigint")).write.mode("errorifexists").parquet(
+        f"{folder}/snapshots/upto={last}"
+    )
+    return last
+
+
 def run_keyed(aggregated: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
     """Process everything that has arrived, then return the current result table."""
     query = start_keyed(aggregated, folder)

@@ -140,3 +140,23 @@ def test_streaming_hourly_demand_counts_late_rows(spark, tmp_path):
     row8 = jobs.hourly_demand_from_counts(counts).first()
     assert (row8.zone_id, row8.hour, row8.mean_trips) == (4, 8, 3.0)
     assert row8.sd_trips == pytest.approx(2 ** 0.5)
+
+
+def test_snapshot_then_more_batches(spark, tmp_path, sf001):
+    from farebox.streaming.store import snapshot
+
+    table = read_trip_table(spark, f"{sf001}/yellow_trips.parquet")
+    src = tmp_path / "arriving"
+    pieces = table.randomSplit([1.0] * 4, seed=3)
+    folder = str(tmp_path / "result")
+    keys = ["hour", "location_id"]
+    for i, piece in enumerate(pieces):
+        piece.coalesce(1).write.parquet(str(src / f"p{i}"))
+        rows = conform_trips(spark.readStream.schema(TRIP_TABLE_SCHEMA).option("recursiveFileLookup", True)
+                             .option("maxFilesPerTrigger", 1).parquet(str(src)))
+        updates = jobs.zone_flow_by_hour_updates(rows)
+        start_keyed(updates, folder).awaitTermination()
+        if i == 1:
+            assert snapshot(spark, folder, keys, updates.schema) >= 1
+    final = current(spark, folder, keys, updates.schema)
+    assert canon(final.collect()) == canon(demand.zone_flow_by_hour(conform_trips(table)).collect())
