@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.labels import payment_name
+from farebox.functions.parse import parse_double, parse_int, parse_stamp
 from farebox.functions.timeparts import calendar_keys, duration_s, midpoint, speed_mph
 from farebox.operators import demand
 from farebox.operators.cleaning import (
+    EXTRACT_COLUMNS,
     conform_extract,
     drop_incomplete,
     known_zones,
@@ -88,6 +90,32 @@ def trips_with_payment_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("pickup_ts", "pu_zone", "payment_type", "total_amount", payment_name("payment_type").alias("payment_name"))
 
 
+def trip_extract_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cell quality of the text extract: per column, null, malformed and parsed cells.
+
+    ``column, n_null, n_malformed, n_parsed`` with one row per extract column,
+    from a single aggregation pass. A malformed cell is present but does not
+    parse (a repeated header, ``x`` zones, odd stamp layouts); the three
+    counts of a column add up to the number of rows.
+    """
+    raw = read_trip_extract(spark, table_path(data_dir, EXTRACT_FILE))
+    parsers = {"int": parse_int, "double": parse_double, "stamp": parse_stamp}
+    counts = []
+    for src, kind in EXTRACT_COLUMNS.values():
+        cell, value = F.col(src), parsers[kind](F.col(src))
+        counts += [
+            F.count_if(cell.isNull()).alias(f"{src}_null"),
+            F.count_if(cell.isNotNull() & value.isNull()).alias(f"{src}_bad"),
+            F.count_if(value.isNotNull()).alias(f"{src}_ok"),
+        ]
+    rows = F.array(*[
+        F.struct(F.lit(src).alias("column"), F.col(f"{src}_null").alias("n_null"),
+                 F.col(f"{src}_bad").alias("n_malformed"), F.col(f"{src}_ok").alias("n_parsed"))
+        for src, _ in EXTRACT_COLUMNS.values()
+    ])
+    return raw.agg(*counts).select(F.inline(rows))
+
+
 def trip_ends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip as its pickup end and its drop-off end."""
     return demand.trip_ends(trips(spark, data_dir))
@@ -190,3 +218,19 @@ PARAMETERISED_TRIP_QUERY_SQL = """
 SELECT pulocationid AS zone_id, count(*) AS n_trips, avg(tip_amount) AS avg_tip
 FROM yellow_trips WHERE payment_type = 1 AND trip_distance > 2.0 GROUP BY pulocationid
 """
+
+def _quality_sql() -> str:
+    kinds = {"int": signed_int_sql, "double": decimal_sql, "stamp": stamp_sql}
+    parts = []
+    for src, kind in EXTRACT_COLUMNS.values():
+        value = kinds[kind](src)
+        parts.append(
+            f"SELECT '{src}' AS column, CAST(count(*) FILTER (WHERE {src} IS NULL) AS BIGINT) AS n_null, "
+            f"CAST(count(*) FILTER (WHERE {src} IS NOT NULL AND ({value}) IS NULL) AS BIGINT) AS n_malformed, "
+            f"CAST(count(*) FILTER (WHERE ({value}) IS NOT NULL) AS BIGINT) AS n_parsed FROM trip_extract"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+# Null, malformed and parsed cells per extract column.
+TRIP_EXTRACT_QUALITY_SQL = _quality_sql()

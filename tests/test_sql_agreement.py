@@ -66,6 +66,7 @@ PAIRS = [
     (trips.trips_with_payment_names, trips.TRIPS_WITH_PAYMENT_NAMES_SQL),
     (trips.trip_ends, trips.TRIP_ENDS_SQL),
     (trips.parameterised_trip_query, trips.PARAMETERISED_TRIP_QUERY_SQL),
+    (trips.trip_extract_quality, trips.TRIP_EXTRACT_QUALITY_SQL),
     (maps.zone_names, maps.ZONE_NAMES_ONLY_SQL),
     (maps.route_layer_hour, maps.ROUTE_LAYER_HOUR_SQL),
     (maps.hotspot_intensity_layer, maps.HOTSPOT_INTENSITY_LAYER_SQL),
