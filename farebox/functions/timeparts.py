@@ -65,12 +65,16 @@ def speed_mph(distance: Column | str, seconds: Column | str) -> Column:
 def midpoint(start: Column | str, end: Column | str) -> Column:
     """Start plus half the signed duration, truncated to microseconds toward ``start``.
 
-    The result lies between the stamps even for reversed trips. The half is
-    added as a day-time interval, which on TIMESTAMP_NTZ is plain arithmetic.
+    The result lies between the stamps even for reversed trips. Everything is
+    day-time interval arithmetic, which on TIMESTAMP_NTZ works on the stored
+    microseconds with no time zone: the interval is halved (the division may
+    round an odd microsecond away from zero), and when twice the half
+    overshoots the whole, the half steps back one microsecond toward zero.
     """
-    # Signed microseconds between the stamps: interval subtraction on TIMESTAMP_NTZ is plain arithmetic.
-    delta = ((_col(end) - _col(start)).cast("decimal(24,6)") * 1_000_000).cast("bigint")
-    # delta - delta % 2 is even and keeps delta's sign, so halving it is exact
-    # and truncates toward zero, that is toward the start stamp.
-    half_seconds = ((delta - delta % 2) / 2).cast("decimal(24,0)") / 1_000_000
-    return _col(start) + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), half_seconds.cast("decimal(18,6)"))
+    a, b = _col(start), _col(end)
+    delta = b - a
+    half = delta / 2
+    one = F.expr("INTERVAL '0.000001' SECOND")
+    overshoot = F.abs(half + half) > F.abs(delta)
+    toward_start = F.when(delta > F.expr("INTERVAL '0' SECOND"), half - one).otherwise(half + one)
+    return a + F.when(overshoot, toward_start).otherwise(half)

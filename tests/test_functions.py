@@ -161,3 +161,24 @@ def test_bin_index_equals_brute_force(spark, spec):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = [r.b for r in df.select(bin_index("v", spec).alias("b")).collect()]
     assert got == [sum(1 for e in spec.edges if v > e) for v in values]
+
+
+def test_midpoint_equals_integer_arithmetic(spark):
+    import random
+
+    rng = random.Random(5)
+    base = dt.datetime(2018, 3, 10, 23, 0)
+    pairs = []
+    for _ in range(3000):
+        a = base + dt.timedelta(microseconds=rng.randint(0, 10**11))
+        b = a + dt.timedelta(microseconds=rng.randint(-10**10, 10**10) | rng.randint(0, 1))
+        pairs.append((a, b))
+    df = spark.createDataFrame(pairs, "a timestamp_ntz, b timestamp_ntz")
+    got = [r.m for r in df.select(midpoint("a", "b").alias("m")).collect()]
+
+    def expected(a, b):
+        delta = (b - a) // dt.timedelta(microseconds=1)
+        half = abs(delta) // 2 * (1 if delta >= 0 else -1)
+        return a + dt.timedelta(microseconds=half)
+
+    assert got == [expected(a, b) for a, b in pairs]
