@@ -13,10 +13,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.timeparts import duration_s
+from farebox.sources.sinks import latest_version, new_version
 
 log = logging.getLogger(__name__)
 
@@ -150,13 +151,20 @@ def linear_summary(model: PipelineModel, train: DataFrame, test: DataFrame, labe
     )
 
 
-def save_model(model: PipelineModel, path: str) -> None:
-    """Save a fitted pipeline, replacing an earlier copy at ``path``."""
-    model.write().overwrite().save(path)
+def save_model(model: PipelineModel, path: str) -> str:
+    """Save a fitted pipeline as a new version at ``path``, superseding earlier copies.
+
+    Nothing is deleted; returns the version folder.
+    """
+    folder = f"{path.rstrip('/')}/{new_version()}"
+    model.write().save(folder)
+    return folder
 
 
-def load_model(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+def load_model(spark: SparkSession, path: str) -> PipelineModel:
+    """Load the newest version saved at ``path`` (or ``path`` itself if it is a saved model)."""
+    folder = latest_version(spark, path, "metadata/*")
+    return PipelineModel.load(folder or path)
 
 
 def forecast_series(scored: DataFrame) -> DataFrame:

@@ -44,9 +44,8 @@ def zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_report(spark: SparkSession, df: DataFrame, job: str, order_by=None) -> DataFrame:
     """Write ``df`` as one headed CSV report in a fresh folder and return the rows as written."""
-    path = output_folder(spark, job)
-    write_report(df, path, order_by)
-    return spark.read.schema(df.schema).csv(path, header=True)
+    folder = write_report(df, output_folder(spark, job), order_by)
+    return spark.read.schema(df.schema).csv(folder, header=True)
 
 
 def publish_parts(spark: SparkSession, df: DataFrame, job: str, order_by=None) -> tuple[DataFrame, str]:

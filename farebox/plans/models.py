@@ -48,11 +48,10 @@ def fare_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
     ds = models.fare_dataset(trips(spark, data_dir), 132, 20)
     root = output_folder(spark, "fare_training_export")
     cols = ["duration_s", "distance", "fare"]
-    for split in ("train", "test"):
-        write_report(ds.filter(F.col("split") == split).select(*cols), f"{root}/{split}")
+    written = {s: write_report(ds.filter(F.col("split") == s).select(*cols), f"{root}/{s}") for s in ("train", "test")}
     schema = "duration_s bigint, distance double, fare double"
-    return spark.read.schema(schema).csv(f"{root}/train", header=True).select(F.lit("train").alias("split"), "*").unionByName(
-        spark.read.schema(schema).csv(f"{root}/test", header=True).select(F.lit("test").alias("split"), "*")
+    return spark.read.schema(schema).csv(written["train"], header=True).select(F.lit("train").alias("split"), "*").unionByName(
+        spark.read.schema(schema).csv(written["test"], header=True).select(F.lit("test").alias("split"), "*")
     )
 
 
@@ -90,10 +89,10 @@ def demand_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickup counts of zone 87, split by ISO week; train and test written as headed CSVs."""
     ds = models.demand_dataset(trips(spark, data_dir), (87,))
     root = output_folder(spark, "demand_dataset")
-    for split in ("train", "test"):
-        write_report(ds.filter(F.col("split") == split), f"{root}/{split}", ["month", "week", "weekday", "hour"])
-    return spark.read.schema(ds.schema).csv(f"{root}/train", header=True).unionByName(
-        spark.read.schema(ds.schema).csv(f"{root}/test", header=True)
+    keys = ["month", "week", "weekday", "hour"]
+    written = {s: write_report(ds.filter(F.col("split") == s), f"{root}/{s}", keys) for s in ("train", "test")}
+    return spark.read.schema(ds.schema).csv(written["train"], header=True).unionByName(
+        spark.read.schema(ds.schema).csv(written["test"], header=True)
     )
 
 
@@ -132,7 +131,7 @@ def demand_mlp_model(spark: SparkSession, data_dir: str) -> DataFrame:
     model = Pipeline(stages=[net]).fit(train)
     path = output_folder(spark, "demand_mlp_model") + "/model"
     models.save_model(model, path)
-    reloaded = models.load_model(path)
+    reloaded = models.load_model(spark, path)
     cols = ["month", "week", "weekday", "hour", "n_trips", "prediction"]
     scored = reloaded.transform(test).select(*cols)
     drift = (

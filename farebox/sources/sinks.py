@@ -3,10 +3,18 @@
 Reports are small aggregates, so a single sorted file is affordable: the sort
 itself is distributed (range partitioning), and only the final write of the
 already ordered partitions runs in one task.
+
+Nothing here deletes data. A report "replaces" an earlier one by being
+written as a newer version folder under the same path; readers take the
+newest version (:func:`latest_version`).
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import re
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -30,11 +38,33 @@ def write_parts(df: DataFrame, path: str, order_by=None) -> None:
     df.write.mode("errorifexists").csv(path, header=False)
 
 
-def write_report(df: DataFrame, path: str, order_by=None) -> None:
-    """Write exactly one CSV file with a header, replacing an earlier report at ``path``."""
+def new_version() -> str:
+    """A version folder name that sorts after every earlier one (UTC time, then a random tag)."""
+    return "v" + _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f") + "-" + uuid.uuid4().hex[:8]
+
+
+def latest_version(spark: SparkSession, path: str, marker: str = "*") -> str | None:
+    """The newest version folder under ``path`` holding files matching ``marker``, or None."""
+    try:
+        files = spark.read.text(f"{path.rstrip('/')}/v*/{marker}").inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    versions = {m.group(1) for f in files if (m := re.search(r"/(v\d{8}T\d{12}-[0-9a-f]{8})/", f))}
+    return f"{path.rstrip('/')}/{max(versions)}" if versions else None
+
+
+def write_report(df: DataFrame, path: str, order_by=None) -> str:
+    """Write exactly one CSV file with a header as a new version of the report at ``path``.
+
+    The new version supersedes earlier ones; returns its folder.
+    """
     if order_by:
         df = df.orderBy(*_sort_keys(order_by))
-    df.coalesce(1).write.mode("overwrite").csv(path, header=True)
+    folder = f"{path.rstrip('/')}/{new_version()}"
+    df.coalesce(1).write.mode("errorifexists").csv(folder, header=True)
+    return folder
 
 
 def write_by_hour(flow: DataFrame, path: str, rank_by: str, hour: str = "hour") -> None:
@@ -57,9 +87,9 @@ def compact_parts(spark: SparkSession, src: str, dst: str, schema: StructType, o
     """Merge headerless part files into one sorted CSV with a header.
 
     The parts are read with a declared schema, so nothing is inferred and no
-    header line is mistaken for data; the merged report replaces an earlier
-    one at ``dst``. Returns the merged rows as read back from ``dst``.
+    header line is mistaken for data; the merged report is a new version at
+    ``dst`` that supersedes earlier ones. Returns the merged rows as written.
     """
     parts = spark.read.schema(schema).csv(src, header=False)
-    write_report(parts, dst, order_by)
-    return spark.read.schema(schema).csv(dst, header=True)
+    folder = write_report(parts, dst, order_by)
+    return spark.read.schema(schema).csv(folder, header=True)

@@ -84,9 +84,10 @@ def test_network_saves_reloads_and_learns(spark, tmp_path):
                        numPartitions=3, seed=5, learningRate=0.01)
     model = Pipeline(stages=[net]).fit(df)
     path = str(tmp_path / "net")
-    mops.save_model(model, path)
-    mops.save_model(model, path)
-    reloaded = mops.load_model(path)
+    first = mops.save_model(model, path)
+    second = mops.save_model(model, path)
+    assert first != second
+    reloaded = mops.load_model(spark, path)
     a = sorted(r.prediction for r in model.transform(df).collect())
     b = sorted(r.prediction for r in reloaded.transform(df).collect())
     assert a == b

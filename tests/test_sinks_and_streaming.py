@@ -21,14 +21,19 @@ def _csv_files(folder):
     return sorted(f for f in os.listdir(folder) if f.endswith(".csv"))
 
 
-def test_report_is_one_sorted_file_and_replaces(spark, tmp_path):
+def test_report_is_one_sorted_file_and_supersedes(spark, tmp_path):
+    from farebox.sources.sinks import latest_version
+
     df = spark.createDataFrame([(3, "c"), (1, "a"), (2, None)], "k int, v string").repartition(3)
     path = str(tmp_path / "report")
-    write_report(df, path, ["k"])
-    write_report(df.filter("k > 1"), path, ["k"])
-    assert len(_csv_files(path)) == 1
-    lines = open(os.path.join(path, _csv_files(path)[0])).read().splitlines()
+    first = write_report(df, path, ["k"])
+    second = write_report(df.filter("k > 1"), path, ["k"])
+    assert latest_version(spark, path) == second and first != second
+    assert len(_csv_files(second)) == 1
+    lines = open(os.path.join(second, _csv_files(second)[0])).read().splitlines()
     assert lines == ["k,v", "2,", "3,c"]
+    # The earlier version is superseded, not deleted.
+    assert os.path.isdir(first)
 
 
 def test_parts_fail_if_folder_exists_and_keep_order(spark, tmp_path):
@@ -50,7 +55,9 @@ def test_compact_parts_round_trip(spark, tmp_path):
     write_parts(df.repartition(5), src)
     merged = compact_parts(spark, src, dst, df.schema, [F.col("hour").desc_nulls_last(), F.col("n_trips").desc(), "pu_zone", "do_zone"])
     assert canon(merged.collect()) == canon(df.collect())
-    assert len(_csv_files(dst)) == 1
+    from farebox.sources.sinks import latest_version
+
+    assert len(_csv_files(latest_version(spark, dst))) == 1
     rows = merged.collect()
     keys = [(-(r.hour if r.hour is not None else -1), -r.n_trips, r.pu_zone if r.pu_zone is not None else 10**9) for r in rows]
     assert keys == sorted(keys)
