@@ -36,8 +36,10 @@ def _num(x: float, integer: bool) -> str:
 def make_bins(edges, first: list[str], last: str, integer: bool = False) -> BinSpec:
     """Labels ``lo~hi`` between consecutive edges, with given first and last labels.
 
-    ``first`` names the bins below the first ``len(first) - 1`` edges pairs;
-    the remaining inner bins are labelled from their edges.
+    ``first`` holds the labels of the lowest ``len(first)`` bins (the open
+    bin below the first edge, then any inner bins named specially, such as
+    ``=0.0``); the other inner bins are labelled from their edges and the
+    open bin above the last edge is ``last``.
     """
     edges = tuple(float(e) for e in edges)
     inner = [f"{_num(lo, integer)}~{_num(hi, integer)}" for lo, hi in zip(edges, edges[1:])]

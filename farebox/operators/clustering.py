@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -73,4 +72,4 @@ def silhouette_sweep(avg_totals: DataFrame, ks=range(2, 10), seed: int = 1, valu
     return avg_totals.sparkSession.createDataFrame(rows, "k int, silhouette double")
 
 
-__all__ = ["VectorAssembler", "cluster_centers", "cluster_zones", "fit_kmeans", "silhouette_sweep"]
+__all__ = ["cluster_centers", "cluster_zones", "fit_kmeans", "silhouette_sweep"]

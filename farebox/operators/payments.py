@@ -17,7 +17,6 @@ from farebox.functions.binning import (
     BinSpec,
     bin_index,
     bin_label,
-    make_bins,
     tip_share,
 )
 from farebox.functions.chisq import chi2_tail
@@ -183,7 +182,6 @@ __all__ = [
     "coarsen_histogram",
     "distance_by_payment",
     "independence_test",
-    "make_bins",
     "payment_distance_table",
     "tip_by_total",
     "tip_ratio_histogram",

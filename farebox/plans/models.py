@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +13,6 @@ from farebox.operators.zones import zone_names, zones_with_cluster
 from farebox.plans.common import (
     COMPLETE_TRIPS_SQL,
     DURATION_SQL,
-    ZONE_NAMES_SQL,
     complete_trips,
     publish_report,
     trips,
@@ -24,7 +21,6 @@ from farebox.plans.common import (
 from farebox.sources.sinks import write_report
 from farebox.sources.workspace import output_folder
 
-log = logging.getLogger(__name__)
 
 # Fixed seed of every model fit, so results are reproducible.
 SEED = 42
@@ -231,4 +227,3 @@ SELECT pulocationid AS zone_id, avg(total_amount) AS avg_total FROM ({COMPLETE_T
 WHERE pulocationid < 264 GROUP BY 1
 """
 
-__all__ = ["ZONE_NAMES_SQL"]

@@ -8,7 +8,6 @@ import math
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from farebox.operators import clustering, demand, layers, payments, ranking, travel
 from farebox.operators.cleaning import drop_incomplete, known_zones, plausible_trips, valid_payments
