@@ -218,12 +218,16 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
     from farebox.plans.common import trips
     from farebox.plans.routes import routes_by_month
 
-    plan = routes_by_month(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    try:
+        plan = routes_by_month(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+        stats = payments.distance_by_payment(valid_payments(trips(spark, sf001)))
+        stats_plan = stats._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.maxMetadataStringLength")
     schema = re.search(r"ReadSchema: (struct<[^>]*>)", plan).group(1)
     assert schema == "struct<tpep_pickup_datetime:timestamp_ntz,pulocationid:int,dolocationid:int>"
     assert "LessThan(pulocationid,264)" in plan and "LessThan(dolocationid,264)" in plan
 
-    stats = payments.distance_by_payment(valid_payments(trips(spark, sf001)))
-    plan = stats._jdf.queryExecution().executedPlan().toString()
-    assert "GreaterThan(passenger_count,0)" in plan and "LessThan(trip_distance,40000.0)" in plan
-    assert "partial_avg" in plan and "BatchEvalPython" not in plan
+    assert "GreaterThan(passenger_count,0)" in stats_plan and "LessThan(trip_distance,40000.0)" in stats_plan
+    assert "partial_avg" in stats_plan and "BatchEvalPython" not in stats_plan
