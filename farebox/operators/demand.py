@@ -47,12 +47,17 @@ def zone_flow_by_hour(t: DataFrame) -> DataFrame:
     return _flow_counts(ends, ["hour", "location_id"])
 
 
-def zone_flow_between(t: DataFrame, start: str, end: str) -> DataFrame:
+def zone_flow_between(t: DataFrame, start: str, end: str, prefilter: bool = True) -> DataFrame:
     """Departures and arrivals per zone strictly inside ``(start, end)``.
 
     ``location_id, pickup_count, dropoff_count``. Both bounds are exclusive
     and each side is tested on its own stamp, so a trip may count on one side
     only. The bounds are wall-clock ``yyyy-MM-dd HH:mm:ss`` text.
+
+    With ``prefilter`` trips with neither end in range are dropped before
+    they are split, a test Parquet can use to skip row groups of stored
+    stamps. Turn it off when the stamps are computed (parsed text): the test
+    cannot reach the scan there and would repeat the parsing.
     """
     lo = F.to_timestamp_ntz(F.lit(start))
     hi = F.to_timestamp_ntz(F.lit(end))
@@ -60,8 +65,7 @@ def zone_flow_between(t: DataFrame, start: str, end: str) -> DataFrame:
     def inside(c: str):
         return (F.col(c) > lo) & (F.col(c) < hi)
 
-    # Keep only trips with at least one end in range before splitting them.
-    near = t.filter(inside("pickup_ts") | inside("dropoff_ts"))
+    near = t.filter(inside("pickup_ts") | inside("dropoff_ts")) if prefilter else t
     ends = trip_ends(near).filter(inside("ts")).withColumnRenamed("zone_id", "location_id")
     return _flow_counts(ends, ["location_id"])
 

@@ -51,13 +51,13 @@ def hourly_zone_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_flow_between(spark: SparkSession, data_dir: str, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
     """Departures and arrivals per zone of the extract strictly inside a time range."""
-    return demand.zone_flow_between(extract(spark, data_dir), start, end)
+    return demand.zone_flow_between(extract(spark, data_dir), start, end, prefilter=False)
 
 
 def top_zones_between(spark: SparkSession, data_dir: str, start: str = WINDOW_START, end: str = WINDOW_END,
                       n: int = 10) -> DataFrame:
     """The ``n`` busiest origins and destinations of the extract inside a time range."""
-    flow = demand.zone_flow_between(extract(spark, data_dir), start, end)
+    flow = demand.zone_flow_between(extract(spark, data_dir), start, end, prefilter=False)
     return ranking.top_zones(flow, n).withColumn("rank", F.col("rank").cast("int"))
 
 

@@ -53,8 +53,9 @@ def tip_ratio_histogram_updates(t: DataFrame) -> DataFrame:
     return payments.tip_ratio_histogram(valid_payments(t), RATIO_BINS)
 
 
-def zone_flow_between_updates(t: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END) -> DataFrame:
-    return demand.zone_flow_between(t, start, end)
+def zone_flow_between_updates(t: DataFrame, start: str = WINDOW_START, end: str = WINDOW_END,
+                              prefilter: bool = False) -> DataFrame:
+    return demand.zone_flow_between(t, start, end, prefilter)
 
 
 def daily_pickup_counts_updates(t: DataFrame) -> DataFrame:

@@ -231,3 +231,14 @@ def test_scans_read_only_needed_columns_and_push_filters(spark, sf001):
 
     assert "GreaterThan(passenger_count,0)" in stats_plan and "LessThan(trip_distance,40000.0)" in stats_plan
     assert "partial_avg" in stats_plan and "BatchEvalPython" not in stats_plan
+
+
+def test_query_parameters_are_bound_not_formatted(spark, sf001):
+    from farebox.plans.common import trips
+    from farebox.sources import query_trips
+
+    t = trips(spark, sf001)
+    sql = "SELECT count(*) AS n FROM {trips} WHERE store_and_fwd_flag = :flag"
+    assert query_trips(t, sql, flag="N").first().n == t.filter("store_and_fwd_flag = 'N'").count()
+    # A made-up value shaped like an injection attempt: bound as text, it matches nothing.
+    assert query_trips(t, sql, flag="N' OR '1'='1").first().n == 0
