@@ -32,6 +32,12 @@ def _since_epoch(ts: Column) -> Column:
     return ts - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
+def week_start(ts: Column | str) -> Column:
+    """Monday of the ISO week of the wall-clock value, as a date (a week key that keeps the year)."""
+    ts = _col(ts)
+    return F.date_sub(F.to_date(ts), ((F.dayofweek(ts) + 5) % 7).cast("int"))
+
+
 def wall_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00:00 of the wall-clock value (fraction dropped, i.e. floored).
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.timeparts import calendar_keys
+from farebox.functions.timeparts import calendar_keys, week_start
 
 _SIDE = {"pickup": ("pu_zone", "pickup_ts"), "dropoff": ("do_zone", "dropoff_ts")}
 
@@ -107,7 +107,7 @@ def periodic_demand(t: DataFrame, side: str = "pickup", cycle: str = "hour", by_
     or (zone, weekday). Periods without trips have no count, so means are
     over active periods, and one active period gives a null deviation.
     Day and week keys carry no year unless ``by_date`` is set, which keys on
-    the real date (or ISO week-based year and week) for multi-year data.
+    the real date (or the Monday of the ISO week) for multi-year data.
 
     ``zone_id, <hour|weekday>, mean_trips, sd_trips``.
     """
@@ -117,7 +117,7 @@ def periodic_demand(t: DataFrame, side: str = "pickup", cycle: str = "hour", by_
         inner = F.to_date(ts) if by_date else F.dayofyear(ts)
         outer = F.hour(ts).alias("hour")
     else:
-        inner = F.date_trunc("week", ts) if by_date else F.weekofyear(ts)
+        inner = week_start(ts) if by_date else F.weekofyear(ts)
         outer = F.dayofweek(ts).alias(cycle)
     counts = t.groupBy(F.col(zone).alias("zone_id"), inner.alias("period"), outer).agg(
         F.count(F.lit(1)).alias("n")

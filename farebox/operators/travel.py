@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.timeparts import midpoint
+from farebox.functions.timeparts import midpoint, week_start
 
 _SIDE = {"pickup": ("pu_zone", "pickup_ts"), "dropoff": ("do_zone", "dropoff_ts")}
 
@@ -55,7 +55,7 @@ def speed_profile(t: DataFrame, cycle: str = "hour", anchor: str = "pickup", by_
         inner = F.to_date(ts) if by_date else F.dayofyear(ts)
         outer = F.hour(ts)
     else:
-        inner = F.date_trunc("week", ts) if by_date else F.weekofyear(ts)
+        inner = week_start(ts) if by_date else F.weekofyear(ts)
         outer = F.dayofweek(ts)
     per_period = t.groupBy(inner.alias("period"), outer.alias(cycle)).agg(F.avg("speed").alias("period_speed"))
     return per_period.groupBy(cycle).agg(

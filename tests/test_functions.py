@@ -182,3 +182,11 @@ def test_midpoint_equals_integer_arithmetic(spark):
         return a + dt.timedelta(microseconds=half)
 
     assert got == [expected(a, b) for a, b in pairs]
+
+
+def test_week_start_is_monday(spark):
+    from farebox.functions.timeparts import week_start
+
+    days = [dt.datetime(2018, 12, 30, 23), dt.datetime(2018, 12, 31, 0), dt.datetime(2019, 1, 6, 12), dt.datetime(2018, 3, 11, 2, 30)]
+    rows = spark.createDataFrame([(d,) for d in days], "t timestamp_ntz").select(week_start("t").alias("w")).collect()
+    assert [r.w for r in rows] == [dt.date(2018, 12, 24), dt.date(2018, 12, 31), dt.date(2018, 12, 31), dt.date(2018, 3, 5)]
