@@ -11,7 +11,7 @@ from farebox.sources.tables import (
     read_trip_table,
     read_zones,
 )
-from farebox.sources.sinks import compact_parts, write_by_hour, write_parts, write_report
+from farebox.sources.sinks import compact_parts, latest_version, new_version, write_by_hour, write_parts, write_report
 from farebox.sources.workspace import output_folder, shared_dir
 
 __all__ = [
@@ -19,6 +19,8 @@ __all__ = [
     "TRIP_EXTRACT_SCHEMA",
     "TRIP_TABLE_SCHEMA",
     "compact_parts",
+    "latest_version",
+    "new_version",
     "output_folder",
     "query_trips",
     "read_csv",
