@@ -8,6 +8,8 @@ can be read as price levels.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame
@@ -57,16 +59,25 @@ def cluster_centers(clustered: DataFrame, value: str = "avg_total") -> DataFrame
     )
 
 
-def silhouette_sweep(avg_totals: DataFrame, ks=range(2, 10), seed: int = 1, value: str = "avg_total") -> DataFrame:
-    """Squared-Euclidean silhouette of the clustering for each ``k``: ``k, silhouette``."""
+def silhouette_sweep(avg_totals: DataFrame, ks=range(2, 10), seed: int = 1, value: str = "avg_total",
+                     parallel: int = 4) -> DataFrame:
+    """Squared-Euclidean silhouette of the clustering for each ``k``: ``k, silhouette``.
+
+    The fits are independent, so up to ``parallel`` of them are submitted to
+    Spark at once from driver threads; each keeps its own seed, so the
+    result does not depend on the order they finish in.
+    """
     data = _vectors(avg_totals, value).cache()
+    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="raw_cluster",
+                                    metricName="silhouette", distanceMeasure="squaredEuclidean")
+
+    def score(k: int) -> tuple[int, float]:
+        km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="raw_cluster", maxIter=500, tol=0.0)
+        return int(k), float(evaluator.evaluate(km.fit(data).transform(data)))
+
     try:
-        evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="raw_cluster",
-                                        metricName="silhouette", distanceMeasure="squaredEuclidean")
-        rows = []
-        for k in ks:
-            km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="raw_cluster", maxIter=500, tol=0.0)
-            rows.append((int(k), float(evaluator.evaluate(km.fit(data).transform(data)))))
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            rows = list(pool.map(score, list(ks)))
     finally:
         data.unpersist()
     return avg_totals.sparkSession.createDataFrame(rows, "k int, silhouette double")

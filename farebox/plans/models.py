@@ -172,7 +172,7 @@ def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of zone price clustering for k from 2 to 9."""
-    return clustering.silhouette_sweep(_avg_totals(spark, data_dir), range(2, 10), seed=1)
+    return clustering.silhouette_sweep(_avg_totals(spark, data_dir), range(2, 10), seed=1, parallel=8)
 
 
 def zones_with_price_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
