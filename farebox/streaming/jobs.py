@@ -21,14 +21,18 @@ from farebox.sources.workspace import output_folder
 from farebox.streaming.store import file_stream, run_keyed
 
 
+# Files taken per micro-batch: small enough to keep batches steady, large enough to work off a backlog.
+FILES_PER_BATCH = 100
+
+
 def trip_rows(spark: SparkSession, folder: str, pattern: str = "yellow_trips*.parquet",
-              files_per_batch: int | None = 1) -> DataFrame:
+              files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Typed trip rows arriving as files, under the standard names."""
     return conform_trips(file_stream(spark, folder, TRIP_TABLE_SCHEMA, pattern, files_per_batch))
 
 
 def extract_rows(spark: SparkSession, folder: str, pattern: str = "trip_extract*.parquet",
-                 files_per_batch: int | None = 1) -> DataFrame:
+                 files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
     """Text extract rows arriving as files, parsed (zone ids as digit strings)."""
     return conform_extract(file_stream(spark, folder, TRIP_EXTRACT_SCHEMA, pattern, files_per_batch), signed_ids=False)
 
