@@ -46,6 +46,17 @@ def fare_dataset(t: DataFrame, train_zone: int = 21, test_zone: int = 20) -> Dat
     )
 
 
+def compact_for_training(ds: DataFrame) -> DataFrame:
+    """Spread a thin training set over the cluster's cores before an iterative fit.
+
+    A filter of a large scan (one or two zones of a year of trips) keeps the
+    scan's partition count, mostly empty; every iteration of a forest or an
+    elastic net would pay for each of them. One small shuffle to the
+    session's default parallelism fixes that; the model caches the result.
+    """
+    return ds.repartition(ds.sparkSession.sparkContext.defaultParallelism)
+
+
 def feature_correlation(ds: DataFrame, features: list[str], label: str) -> DataFrame:
     """Sample Pearson correlation of each feature with ``label``: ``feature, corr``.
 

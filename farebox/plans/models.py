@@ -59,7 +59,8 @@ def fare_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fare_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     ds = fare_dataset(spark, data_dir)
-    return ds.filter(F.col("split") == "train").drop("split"), ds.filter(F.col("split") == "test").drop("split")
+    train = models.compact_for_training(ds.filter(F.col("split") == "train").drop("split"))
+    return train, ds.filter(F.col("split") == "test").drop("split")
 
 
 def fare_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
