@@ -242,3 +242,27 @@ def test_query_parameters_are_bound_not_formatted(spark, sf001):
     assert query_trips(t, sql, flag="N").first().n == t.filter("store_and_fwd_flag = 'N'").count()
     # A made-up value shaped like an injection attempt: bound as text, it matches nothing.
     assert query_trips(t, sql, flag="N' OR '1'='1").first().n == 0
+
+
+def test_busiest_first_orders_period_then_count(spark):
+    counts = spark.createDataFrame([(1, 5, 3), (2, 5, 9), (2, 6, 9), (1, 7, 8)], "month int, zone_id int, n_trips long")
+    got = [(r.month, r.zone_id) for r in ranking.busiest_first(counts, "month").collect()]
+    assert got == [(2, 5), (2, 6), (1, 7), (1, 5)]
+    assert ranking.busiest_first(counts, "month", limit=2).count() == 2
+
+
+def test_wide_table_keeps_every_count(spark, odd):
+    from farebox.functions.binning import TIP_BINS
+    from farebox.plans import payments as jobs
+
+    wide = jobs.total_tip_counts_wide(spark, odd)
+    long = jobs.payments.total_tip_table(jobs._valid(spark, odd))
+    labels = list(TIP_BINS.labels) + ["none"]
+    assert wide.columns == ["total_bin", "total_label", *labels]
+    expected = {}
+    for r in long.collect():
+        cell = expected.setdefault(r.total_bin, {})
+        key = r.tip_label if r.tip_label is not None else "none"
+        cell[key] = cell.get(key, 0) + r.n_trips
+    for r in wide.collect():
+        assert {k: r[k] for k in labels if r[k]} == expected[r.total_bin]
