@@ -55,7 +55,7 @@ def publish_parts(spark: SparkSession, df: DataFrame, job: str, order_by=None) -
     return spark.read.schema(df.schema).csv(path, header=False), path
 
 
-# --- SQL fragments for the reference statements -------------------------------------------
+# --- SQL fragments for the checking statements ---------------------------------------------
 
 def not_nan_sql(c: str) -> str:
     """SQL test that ``c`` is not NaN.

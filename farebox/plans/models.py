@@ -184,7 +184,7 @@ def zones_with_price_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference statements --------------------------------------------------------------------
+# --- the same results stated in SQL, for checking ------------------------------------------
 
 
 def _fare_sql(train_zone: int, test_zone: int) -> str:

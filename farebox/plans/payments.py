@@ -103,7 +103,7 @@ def total_tip_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return _test(_valid(spark, data_dir), "total_amount", TOTAL_TEST_BINS, "tip_amount", TIP_BINS)
 
 
-# --- reference statements --------------------------------------------------------------------
+# --- the same results stated in SQL, for checking ------------------------------------------
 
 
 def _bin_sql(value: str, spec: BinSpec) -> str:

@@ -139,7 +139,7 @@ def speed_intensity_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.intensity(stats, "avg_speed", ["hour"], "log1p").select("hour", "zone_id", "avg_speed", "intensity")
 
 
-# --- reference statements --------------------------------------------------------------------
+# --- the same results stated in SQL, for checking ------------------------------------------
 
 _PLAUSIBLE_DISTANCE_SQL = f"SELECT * FROM ({COMPLETE_TRIPS_SQL}) WHERE trip_distance > 0.5 AND trip_distance < 100"
 

@@ -140,7 +140,7 @@ def parameterised_trip_query(spark: SparkSession, data_dir: str, sql: str = CARD
     return query_trips(trips(spark, data_dir), sql, **params)
 
 
-# --- reference statements --------------------------------------------------------------------
+# --- the same results stated in SQL, for checking ------------------------------------------
 
 _STANDARD_SQL = """vendorid AS vendor_id, tpep_pickup_datetime AS pickup_ts, tpep_dropoff_datetime AS dropoff_ts,
 passenger_count, trip_distance, pulocationid AS pu_zone, dolocationid AS do_zone, payment_type, fare_amount,

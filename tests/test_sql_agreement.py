@@ -1,4 +1,4 @@
-"""Every job with a reference statement returns the same rows as that statement.
+"""Every job with an SQL statement of its result returns the same rows as that statement.
 
 The statements are plain SQL over the three tables, run in DuckDB; the jobs
 run on Spark. Both read the sf0.01 tables, and the odd tables with nulls,
@@ -89,7 +89,7 @@ PAIRS = [
 
 @pytest.mark.parametrize("job, sql", PAIRS, ids=[j.__name__ for j, _ in PAIRS])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
+def test_job_matches_its_sql(spark, data_root, folder, job, sql):
     path = f"{data_root}/{folder}"
     got = job(spark, path)
     expected = duck(path).execute(sql)
