@@ -156,8 +156,8 @@ def avg_total_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    totals = _avg_totals(spark, data_dir).cache()
-    return clustering.cluster_zones(totals, k=6, seed=1)
+    # k-means persists its own input while fitting; the per-zone totals need no cache of their own.
+    return clustering.cluster_zones(_avg_totals(spark, data_dir), k=6, seed=1)
 
 
 def zone_price_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
