@@ -167,3 +167,22 @@ def test_snapshot_then_more_batches(spark, tmp_path, sf001):
             assert snapshot(spark, folder, keys, updates.schema) >= 1
     final = current(spark, folder, keys, updates.schema)
     assert canon(final.collect()) == canon(demand.zone_flow_by_hour(conform_trips(table)).collect())
+
+
+def test_readers_match_column_names_without_case(spark, tmp_path, sf001):
+    from farebox.sources.tables import TRIP_EXTRACT_SCHEMA
+
+    trips_src = read_trip_table(spark, f"{sf001}/yellow_trips.parquet")
+    shouty = trips_src.select(*[F.col(c).alias(c.upper() if i % 2 else c.title()) for i, c in enumerate(trips_src.columns)])
+    path = str(tmp_path / "mixed_case_trips")
+    shouty.write.parquet(path)
+    back = conform_trips(read_trip_table(spark, path))
+    assert canon(back.collect()) == canon(conform_trips(trips_src).collect())
+
+    ext = read_trip_extract(spark, f"{sf001}/trip_extract.parquet")
+    spelled = {"tpeppickupdatetime": "tpepPickupDateTime", "pulocationid": "puLocationId", "tripdistance": "tripDistance"}
+    epath = str(tmp_path / "mixed_case_extract")
+    ext.select(*[F.col(c).alias(spelled.get(c, c)) for c in ext.columns]).write.parquet(epath)
+    again = read_trip_extract(spark, epath)
+    assert [f.name for f in again.schema.fields] == [f.name for f in TRIP_EXTRACT_SCHEMA.fields]
+    assert canon(again.collect()) == canon(ext.collect())
