@@ -25,6 +25,23 @@ FARE_FEATURES = ["duration_s", "distance"]
 DEMAND_FEATURES = ["weekday", "hour"]
 
 
+def _fare_conditions(d):
+    return (
+        (d > 0)
+        & (F.col("trip_distance") > 0) & ~F.isnan("trip_distance")
+        & (F.col("fare_amount") > 0) & ~F.isnan("fare_amount")
+    )
+
+
+def fare_rows(t: DataFrame) -> DataFrame:
+    """``zone_id, duration_s, distance, fare`` of every trip with positive duration, distance and fare."""
+    d = duration_s("pickup_ts", "dropoff_ts")
+    return t.filter(_fare_conditions(d)).select(
+        F.col("pu_zone").alias("zone_id"), d.alias("duration_s"),
+        F.col("trip_distance").alias("distance"), F.col("fare_amount").alias("fare"),
+    )
+
+
 def fare_dataset(t: DataFrame, train_zone: int = 21, test_zone: int = 20) -> DataFrame:
     """``split, duration_s, distance, fare`` of trips picked up in the train or test zone.
 
@@ -32,12 +49,7 @@ def fare_dataset(t: DataFrame, train_zone: int = 21, test_zone: int = 20) -> Dat
     every qualifying row is kept, repeats included.
     """
     d = duration_s("pickup_ts", "dropoff_ts")
-    kept = t.filter(
-        F.col("pu_zone").isin(train_zone, test_zone)
-        & (d > 0)
-        & (F.col("trip_distance") > 0) & ~F.isnan("trip_distance")
-        & (F.col("fare_amount") > 0) & ~F.isnan("fare_amount")
-    )
+    kept = t.filter(F.col("pu_zone").isin(train_zone, test_zone) & _fare_conditions(d))
     return kept.select(
         F.when(F.col("pu_zone") == train_zone, F.lit("train")).otherwise(F.lit("test")).alias("split"),
         d.alias("duration_s"),

@@ -72,6 +72,25 @@ def fare_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored
 
 
+def fare_error_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out fare error per pickup zone of the forest fitted on the training zone.
+
+    Every trip with a positive duration, distance and fare is scored, and the
+    error is aggregated per pickup zone next to that of always predicting the
+    training mean: ``zone_id, n_trips, rmse, baseline_rmse``. It shows where
+    one zone's fare model carries over and where it does not.
+    """
+    train, _ = _fare_splits(spark, data_dir)
+    model = models.fit_forest(train, models.FARE_FEATURES, "fare", SEED)
+    mean = train.agg(F.avg("fare")).first()[0]
+    scored = models.score(model, models.fare_rows(trips(spark, data_dir)))
+    return scored.groupBy("zone_id").agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sqrt(F.avg(F.pow(F.col("fare") - F.col("prediction"), 2))).alias("rmse"),
+        F.sqrt(F.avg(F.pow(F.col("fare") - F.lit(mean), 2))).alias("baseline_rmse"),
+    )
+
+
 def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Elastic-net fare model: coefficients, intercept, training R^2 and test RMSE."""
     train, test = _fare_splits(spark, data_dir)

@@ -126,3 +126,14 @@ def test_forecast_series_numbers_each_month(spark, sf01):
     for r in rows:
         by_month.setdefault(r.month, []).append(r.step)
     assert all(sorted(s) == list(range(1, len(s) + 1)) for s in by_month.values())
+
+
+def test_fare_error_by_zone_agrees_with_the_forest(spark, sf01):
+    from farebox.plans.common import trips
+
+    per_zone = {r.zone_id: r for r in models.fare_error_by_zone(spark, sf01).collect()}
+    assert sum(r.n_trips for r in per_zone.values()) == mops.fare_rows(trips(spark, sf01)).count()
+    scored = models.fare_forest_model(spark, sf01).collect()
+    assert per_zone[20].n_trips == len(scored)
+    assert per_zone[20].rmse == pytest.approx(_rmse(scored, "fare"), rel=1e-9)
+    assert per_zone[20].rmse < per_zone[20].baseline_rmse
