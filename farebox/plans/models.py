@@ -73,9 +73,10 @@ def fare_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fare_error_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Held-out fare error per pickup zone of the forest fitted on the training zone.
+    """Fare error per pickup zone of the forest fitted on the training zone (21).
 
-    Every trip with a positive duration, distance and fare is scored, and the
+    Every other zone is held out. Every trip with a positive duration,
+    distance and fare is scored, and the
     error is aggregated per pickup zone next to that of always predicting the
     training mean: ``zone_id, n_trips, rmse, baseline_rmse``. It shows where
     one zone's fare model carries over and where it does not.
