@@ -14,6 +14,8 @@ from farebox.operators.cleaning import drop_incomplete, known_zones, plausible_t
 from farebox.operators.zones import zone_names, zone_outlines
 from farebox.plans import maps
 from farebox.plans.common import extract, zones
+from pyspark.sql import functions as F
+from tests.conftest import canon
 
 TRIP_DDL = (
     "vendor_id int, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, passenger_count int, trip_distance double, "
@@ -266,3 +268,34 @@ def test_wide_table_keeps_every_count(spark, odd):
         cell[key] = cell.get(key, 0) + r.n_trips
     for r in wide.collect():
         assert {k: r[k] for k in labels if r[k]} == expected[r.total_bin]
+
+
+def test_totals_and_partitioning_invariants(spark, odd):
+    from farebox.plans.common import trips
+
+    t = trips(spark, odd)
+    flow = demand.zone_flow_by_hour(t).agg(F.sum("pickup_count").alias("p"), F.sum("dropoff_count").alias("d")).first()
+    assert flow.p == t.filter(F.col("pickup_ts").isNotNull()).count()
+    assert flow.d == t.filter(F.col("dropoff_ts").isNotNull()).count()
+
+    valid = valid_payments(t)
+    n = valid.count()
+    assert payments.distance_by_payment(valid).agg(F.sum("n_trips")).first()[0] == n
+    assert payments.tip_ratio_histogram(valid).agg(F.sum("n_trips")).first()[0] == n
+    assert payments.total_tip_table(valid).agg(F.sum("n_trips")).first()[0] == n
+    assert payments.payment_distance_table(valid).agg(F.sum("n_trips")).first()[0] == n
+    assert payments.coarsen_histogram(payments.tip_ratio_histogram(valid)).agg(F.sum("n_trips")).first()[0] == n
+
+    one = demand.routes_by(t.coalesce(1), "month").collect()
+    many = demand.routes_by(t.repartition(7), "month").collect()
+    assert canon(one) == canon(many)
+    spread = travel.distance_by_zone(plausible_trips(drop_incomplete(t.repartition(5)), speed=None)).collect()
+    single = travel.distance_by_zone(plausible_trips(drop_incomplete(t.coalesce(1)), speed=None)).collect()
+    # Floating sums depend on the order rows are combined in, so compare to a relative tolerance.
+    by_zone = {r.zone_id: r for r in single}
+    assert set(by_zone) == {r.zone_id for r in spread}
+    for r in spread:
+        assert r.avg_dist == pytest.approx(by_zone[r.zone_id].avg_dist, rel=1e-9)
+        assert (r.sd_dist is None) == (by_zone[r.zone_id].sd_dist is None)
+        if r.sd_dist is not None:
+            assert r.sd_dist == pytest.approx(by_zone[r.zone_id].sd_dist, rel=1e-9, abs=1e-12)
