@@ -144,7 +144,7 @@ def demand_mlp_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     train, test = _demand_splits(spark, data_dir)
     net = MLPRegressor(inputCols=models.DEMAND_FEATURES, labelCol="n_trips", layers=DEMAND_LAYERS, seed=SEED,
-                       numPartitions=max(1, min(8, spark.sparkContext.defaultParallelism)))
+                       numPartitions=max(1, min(4, spark.sparkContext.defaultParallelism)))
     model = Pipeline(stages=[net]).fit(train)
     path = output_folder(spark, "demand_mlp_model") + "/model"
     models.save_model(model, path)
