@@ -95,3 +95,23 @@ def test_job_matches_its_sql(spark, data_root, folder, job, sql):
     expected = duck(path).execute(sql)
     assert got.columns == [d[0] for d in expected.description]
     assert canon(got.collect()) == canon(expected.fetchall())
+
+
+ZONE_SENSITIVE = [
+    (trips.trip_duration_speed, trips.TRIP_DURATION_SPEED_SQL),
+    (trips.trip_calendar_features, trips.TRIP_CALENDAR_FEATURES_SQL),
+    (trips.conform_trip_extract, trips.CONFORM_TRIP_EXTRACT_SQL),
+    (travel.speed_by_hour_midpoint, travel.SPEED_BY_HOUR_MIDPOINT_SQL),
+    (flows.zone_flow_between, flows.ZONE_FLOW_BETWEEN_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", ZONE_SENSITIVE, ids=[j.__name__ for j, _ in ZONE_SENSITIVE])
+def test_results_do_not_depend_on_session_time_zone(spark, data_root, job, sql):
+    path = f"{data_root}/sf0.01"
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = canon(job(spark, path).collect())
+    finally:
+        spark.conf.unset("spark.sql.session.timeZone")
+    assert got == canon(duck(path).execute(sql).fetchall())
