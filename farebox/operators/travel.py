@@ -23,7 +23,7 @@ def distance_by_zone(t: DataFrame, side: str = "pickup") -> DataFrame:
 
 
 def zone_baseline(stats: DataFrame, value: str = "avg_dist", exact: bool = True, accuracy: int = 10000) -> DataFrame:
-    """City-wide reference line: ``n_zones``, unweighted mean and median of ``value``.
+    """City-wide baseline: ``n_zones``, unweighted mean and median of ``value``.
 
     The exact median (mean of the two middle values for an even count) needs
     every value in one place, which is fine for per-zone statistics; the

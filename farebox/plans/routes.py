@@ -26,7 +26,7 @@ def route_order() -> list:
     return [F.col("hour").desc_nulls_last(), F.col("n_trips").desc(), "pu_zone", "do_zone"]
 
 
-def routes_by_pickup_hour_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+def _routes_by_pickup_hour_parts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     routes = demand.routes_by(extract(spark, data_dir), "hour", "pickup")
     return publish_parts(spark, routes, "routes_by_pickup_hour", route_order())
 
@@ -36,7 +36,7 @@ def routes_by_pickup_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
     No cleaning: null hours and unparsable zones form their own groups.
     """
-    return routes_by_pickup_hour_parts(spark, data_dir)[0]
+    return _routes_by_pickup_hour_parts(spark, data_dir)[0]
 
 
 def routes_by_dropoff_hour(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,7 @@ def compact_route_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     The parts are read back with their declared columns, so every row
     survives the merge exactly once.
     """
-    _, parts = routes_by_pickup_hour_parts(spark, data_dir)
+    _, parts = _routes_by_pickup_hour_parts(spark, data_dir)
     dst = output_folder(spark, "compact_route_parts")
     return compact_parts(spark, parts, dst, ROUTE_PARTS_SCHEMA, route_order())
 

@@ -56,7 +56,7 @@ def zone_distance_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_zone_distance_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same reference line with a sketch-based median (rank error at most 0.01% of the zones)."""
+    """The same city-wide line with a sketch-based median (rank error at most 0.01% of the zones)."""
     return _baseline(spark, data_dir, exact=False)
 
 
