@@ -162,10 +162,12 @@ def linear_summary(model: PipelineModel, train: DataFrame, test: DataFrame, labe
     """
     lr = model.stages[-1]
     coefs = [float(c) for c in lr.coefficients]
-    y, p = F.col(label), F.col("prediction")
-    scored_train = score(model, train)
-    mean = scored_train.agg(F.avg(label)).first()[0]
-    sse, sst = scored_train.agg(F.sum(F.pow(y - p, 2)), F.sum(F.pow(y - F.lit(mean), 2))).first()
+    y, p = F.col(label).cast("double"), F.col("prediction")
+    # One pass: SST = sum(y^2) - (sum y)^2 / n alongside the squared error.
+    n, total, squares, sse = score(model, train).agg(
+        F.count(F.lit(1)), F.sum(y), F.sum(y * y), F.sum(F.pow(y - p, 2))
+    ).first()
+    sst = None if not n else squares - total * total / n
     r2 = None if not sst else 1.0 - sse / sst
     rmse_test = score(model, test).agg(F.sqrt(F.avg(F.pow(y - p, 2)))).first()[0]
     return train.sparkSession.createDataFrame(
