@@ -89,3 +89,64 @@ def speed_band(profile: DataFrame, z: float = 1.96) -> DataFrame:
     return profile.withColumn("lower", F.col("mean_speed") - z * F.col("sd_speed")).withColumn(
         "upper", F.col("mean_speed") + z * F.col("sd_speed")
     )
+
+
+# Grouping sets of :func:`speed_aggregates`, by name.
+SPEED_SETS = {
+    "daily_hour": ["day", "hour"],
+    "weekly_weekday": ["week", "weekday"],
+    "pickup_zone_hour": ["hour", "pu_zone"],
+    "dropoff_zone_hour": ["do_hour", "do_zone"],
+    "route_hour": ["pu_zone", "do_zone", "hour"],
+}
+
+
+def speed_aggregates(t: DataFrame) -> DataFrame:
+    """All first-level speed statistics in one pass, as grouping sets.
+
+    One scan and one shuffle compute mean and sample deviation of speed per
+    (day of year, hour), (ISO week, weekday), (pickup hour, pickup zone),
+    (drop-off hour, drop-off zone) and (route, pickup hour); ``speed_set``
+    names the set of each row. Deriving the five speed reports from this
+    (small) result avoids five scans of the trips.
+    """
+    keyed = t.select(
+        F.dayofyear("pickup_ts").alias("day"), F.hour("pickup_ts").alias("hour"),
+        F.weekofyear("pickup_ts").alias("week"), F.dayofweek("pickup_ts").alias("weekday"),
+        "pu_zone", "do_zone", F.hour("dropoff_ts").alias("do_hour"), "speed",
+    )
+    sets = [[F.col(c) for c in cols] for cols in SPEED_SETS.values()]
+    keys = ["day", "hour", "week", "weekday", "pu_zone", "do_zone", "do_hour"]
+    agg = keyed.groupingSets(sets, *keys).agg(
+        F.avg("speed").alias("avg_speed"), F.stddev_samp("speed").alias("sd_speed"),
+        F.grouping_id().alias("gid"),
+    )
+    # grouping_id has one bit per key, 1 where the key is rolled up; name each set by its bits.
+    def gid_of(cols):
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
+
+    name = F.lit(None).cast("string")
+    for set_name, cols in SPEED_SETS.items():
+        name = F.when(F.col("gid") == gid_of(cols), F.lit(set_name)).otherwise(name)
+    return agg.withColumn("speed_set", name).drop("gid")
+
+
+def speed_reports_from(aggregates: DataFrame) -> dict[str, DataFrame]:
+    """The five speed reports derived from :func:`speed_aggregates`."""
+    def part(set_name: str) -> DataFrame:
+        return aggregates.filter(F.col("speed_set") == set_name)
+
+    def profile(set_name: str, inner: str, cycle: str) -> DataFrame:
+        return part(set_name).groupBy(cycle).agg(
+            F.avg("avg_speed").alias("mean_speed"), F.stddev_samp("avg_speed").alias("sd_speed")
+        )
+
+    return {
+        "speed_by_hour": profile("daily_hour", "day", "hour"),
+        "speed_by_weekday": profile("weekly_weekday", "week", "weekday"),
+        "speed_by_pickup_zone_hour": part("pickup_zone_hour").select(
+            "hour", F.col("pu_zone").alias("zone_id"), "avg_speed", "sd_speed"),
+        "speed_by_dropoff_zone_hour": part("dropoff_zone_hour").select(
+            F.col("do_hour").alias("hour"), F.col("do_zone").alias("zone_id"), "avg_speed", "sd_speed"),
+        "speed_by_route_hour": part("route_hour").select("pu_zone", "do_zone", "hour", "avg_speed", "sd_speed"),
+    }

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farebox.operators import layers, ranking, travel
 from farebox.operators.cleaning import plausible_trips
 from farebox.operators.zones import known_zone_ids, with_zone_names, zone_names
+from farebox.sources.workspace import shared_dir
 from farebox.plans.common import (
     COMPLETE_TRIPS_SQL,
     PLAUSIBLE_SPEED_TRIPS_SQL,
@@ -127,6 +128,27 @@ def speed_by_route_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_report(spark, stats, "speed_by_route_hour", ["pu_zone", "do_zone", "hour"])
 
 
+def speed_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All five speed reports from one scan of the trips.
+
+    The grouping-set aggregate (one shuffle) is checkpointed to the shared
+    folder -- it is small, at most one row per zone pair and hour plus the
+    calendar keys -- and each report is derived from it and published as a
+    CSV report like its single-report job. Returns the reports as written.
+    """
+    shared_dir(spark)
+    aggregates = travel.speed_aggregates(_speeds(spark, data_dir)).checkpoint(eager=True)
+    orders = {
+        "speed_by_hour": ["hour"],
+        "speed_by_weekday": ["weekday"],
+        "speed_by_pickup_zone_hour": _fastest_first(),
+        "speed_by_dropoff_zone_hour": _fastest_first(),
+        "speed_by_route_hour": ["pu_zone", "do_zone", "hour"],
+    }
+    reports = travel.speed_reports_from(aggregates)
+    return {name: publish_report(spark, df, name, orders[name]) for name, df in reports.items()}
+
+
 def fastest_zones_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hour, the fifteen fastest pickup zones, ranked before the name lookup."""
     stats = travel.speed_by_zone_hour(_speeds(spark, data_dir), "pickup")

@@ -299,3 +299,28 @@ def test_totals_and_partitioning_invariants(spark, odd):
         assert (r.sd_dist is None) == (by_zone[r.zone_id].sd_dist is None)
         if r.sd_dist is not None:
             assert r.sd_dist == pytest.approx(by_zone[r.zone_id].sd_dist, rel=1e-9, abs=1e-12)
+
+
+def test_speed_reports_from_one_pass_equal_single_reports(spark, sf001):
+    from farebox.plans import travel as jobs
+
+    bundle = jobs.speed_reports(spark, sf001)
+    singles = {
+        "speed_by_hour": jobs.speed_by_hour, "speed_by_weekday": jobs.speed_by_weekday,
+        "speed_by_pickup_zone_hour": jobs.speed_by_pickup_zone_hour,
+        "speed_by_dropoff_zone_hour": jobs.speed_by_dropoff_zone_hour, "speed_by_route_hour": jobs.speed_by_route_hour,
+    }
+    for name, job in singles.items():
+        one, other = bundle[name], job(spark, sf001)
+        assert one.columns == other.columns
+        a, b = one.collect(), other.collect()
+        assert len(a) == len(b)
+        keys = [c for c in one.columns if not c.startswith(("avg_", "sd_", "mean_"))]
+        index = {tuple(r[k] for k in keys): r for r in b}
+        for r in a:
+            mate = index[tuple(r[k] for k in keys)]
+            for c in one.columns:
+                if c not in keys:
+                    assert (r[c] is None) == (mate[c] is None)
+                    if r[c] is not None:
+                        assert r[c] == pytest.approx(mate[c], rel=1e-9, abs=1e-12)
