@@ -132,3 +132,51 @@ def with_calendar(t: DataFrame, side: str = "pickup", prefix: str | None = None)
     ts = _SIDE[side][1]
     prefix = ("pu_" if side == "pickup" else "do_") if prefix is None else prefix
     return t.select("*", *calendar_keys(ts, prefix))
+
+
+# Grouping sets of :func:`demand_counts`, by name: (zone, period, cycle key) per side and cycle.
+DEMAND_SETS = {
+    "hourly_pickup": ["pu_zone", "pu_day", "pu_hour"],
+    "hourly_dropoff": ["do_zone", "do_day", "do_hour"],
+    "weekday_pickup": ["pu_zone", "pu_week", "pu_weekday"],
+    "weekday_dropoff": ["do_zone", "do_week", "do_weekday"],
+}
+
+
+def demand_counts(t: DataFrame) -> DataFrame:
+    """Trip counts of all four demand profiles in one pass, as grouping sets.
+
+    One scan and one shuffle count trips per (zone, day of year, hour) and
+    per (zone, ISO week, weekday), on the pickup and on the drop-off side;
+    ``demand_set`` names the set of each row.
+    """
+    keyed = t.select(
+        "pu_zone", F.dayofyear("pickup_ts").alias("pu_day"), F.hour("pickup_ts").alias("pu_hour"),
+        F.weekofyear("pickup_ts").alias("pu_week"), F.dayofweek("pickup_ts").alias("pu_weekday"),
+        "do_zone", F.dayofyear("dropoff_ts").alias("do_day"), F.hour("dropoff_ts").alias("do_hour"),
+        F.weekofyear("dropoff_ts").alias("do_week"), F.dayofweek("dropoff_ts").alias("do_weekday"),
+    )
+    keys = keyed.columns
+    sets = [[F.col(c) for c in cols] for cols in DEMAND_SETS.values()]
+    agg = keyed.groupingSets(sets, *keys).agg(F.count(F.lit(1)).alias("n"), F.grouping_id().alias("gid"))
+
+    def gid_of(cols):
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
+
+    name = F.lit(None).cast("string")
+    for set_name, cols in DEMAND_SETS.items():
+        name = F.when(F.col("gid") == gid_of(cols), F.lit(set_name)).otherwise(name)
+    return agg.withColumn("demand_set", name).drop("gid")
+
+
+def demand_reports_from(counts: DataFrame) -> dict[str, DataFrame]:
+    """The four demand profiles (``zone_id, <hour|weekday>, mean_trips, sd_trips``) from :func:`demand_counts`."""
+    out = {}
+    for set_name, (zone, _, key) in DEMAND_SETS.items():
+        cycle = "hour" if set_name.startswith("hourly") else "weekday"
+        out[f"{set_name.split('_')[0]}_demand_{set_name.split('_')[1]}"] = (
+            counts.filter(F.col("demand_set") == set_name)
+            .groupBy(F.col(zone).alias("zone_id"), F.col(key).alias(cycle))
+            .agg(F.avg("n").alias("mean_trips"), F.stddev_samp("n").alias("sd_trips"))
+        )
+    return out

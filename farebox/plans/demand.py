@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import demand, ranking
 from farebox.operators.zones import zone_names
+from farebox.sources.workspace import shared_dir
 from farebox.plans.common import COMPLETE_TRIPS_SQL, ZONE_NAMES_SQL, complete_trips, publish_report, zones
 
 # Zones compared side by side: airports, the centre and the outskirts.
@@ -41,6 +42,22 @@ def weekday_demand_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, data_dir, "dropoff", "weekday", "weekday_demand_dropoff")
 
 
+def demand_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """All four demand profiles from one scan, each published as its report.
+
+    The grouping-sets count (one shuffle) is checkpointed to the shared
+    folder -- at most one row per zone and day-hour or week-weekday per side
+    -- and each profile is derived from it. Returns the reports as written.
+    """
+    shared_dir(spark)
+    counts = demand.demand_counts(complete_trips(spark, data_dir)).checkpoint(eager=True)
+    reports = demand.demand_reports_from(counts)
+    return {
+        name: publish_report(spark, df, name, ["zone_id", "hour" if name.startswith("hourly") else "weekday"])
+        for name, df in reports.items()
+    }
+
+
 def compare_zone_hourly_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Named hourly pickup demand of airport, central and outlying zones."""
     profile = _profile(spark, data_dir, "pickup", "hour")

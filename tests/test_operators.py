@@ -324,3 +324,14 @@ def test_speed_reports_from_one_pass_equal_single_reports(spark, sf001):
                     assert (r[c] is None) == (mate[c] is None)
                     if r[c] is not None:
                         assert r[c] == pytest.approx(mate[c], rel=1e-9, abs=1e-12)
+
+
+def test_demand_reports_from_one_pass_equal_single_reports(spark, odd):
+    from farebox.plans import demand as jobs
+
+    bundle = jobs.demand_reports(spark, odd)
+    assert sorted(bundle) == ["hourly_demand_dropoff", "hourly_demand_pickup", "weekday_demand_dropoff", "weekday_demand_pickup"]
+    for name, df in bundle.items():
+        other = getattr(jobs, name)(spark, odd)
+        assert df.columns == other.columns
+        assert canon(df.collect()) == canon(other.collect())
