@@ -172,6 +172,70 @@ def independence_test(cells: DataFrame, row: str, col: str, count: str = "n") ->
     )
 
 
+# Grouping sets of :func:`payment_aggregates`, by name.
+PAYMENT_SETS = {
+    "by_payment": ["payment_type"],
+    "by_total": ["total_bin"],
+    "total_tip": ["total_bin", "tip_bin"],
+    "payment_distance": ["payment_type", "distance_bin"],
+    "tip_ratio": ["ratio_bin"],
+}
+
+
+def payment_aggregates(t: DataFrame) -> DataFrame:
+    """First-level statistics of five payment reports in one pass, as grouping sets.
+
+    One scan and one shuffle give, per set of :data:`PAYMENT_SETS`, the trip
+    count, mean and sample variance of distance, and mean, sample variance
+    and count of the non-null tips; ``payment_set`` names each row's set.
+    Bins are computed once per trip, before the expansion.
+    """
+    keyed = t.select(
+        "payment_type",
+        bin_index("total_amount", TOTAL_BINS).alias("total_bin"),
+        bin_index("tip_amount", TIP_BINS).alias("tip_bin"),
+        bin_index("trip_distance", DISTANCE_BINS).alias("distance_bin"),
+        bin_index(tip_share("tip_amount", "total_amount"), RATIO_BINS).alias("ratio_bin"),
+        "trip_distance", "tip_amount",
+    )
+    keys = ["payment_type", "total_bin", "tip_bin", "distance_bin", "ratio_bin"]
+    sets = [[F.col(c) for c in cols] for cols in PAYMENT_SETS.values()]
+    agg = keyed.groupingSets(sets, *keys).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.avg("trip_distance").alias("avg_dist"), F.var_samp("trip_distance").alias("var_dist"),
+        F.avg("tip_amount").alias("avg_tip"), F.var_samp("tip_amount").alias("var_tip"),
+        F.count("tip_amount").alias("n_tips"), F.grouping_id().alias("gid"),
+    )
+
+    def gid_of(cols):
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
+
+    name = F.lit(None).cast("string")
+    for set_name, cols in PAYMENT_SETS.items():
+        name = F.when(F.col("gid") == gid_of(cols), F.lit(set_name)).otherwise(name)
+    return agg.withColumn("payment_set", name).drop("gid")
+
+
+def payment_reports_from(aggregates: DataFrame) -> dict[str, DataFrame]:
+    """Distance by payment, tips by total bin, the two cross tables and the tip-share histogram."""
+    def part(set_name: str) -> DataFrame:
+        return aggregates.filter(F.col("payment_set") == set_name)
+
+    return {
+        "distance_by_payment": part("by_payment").select("payment_type", "avg_dist", "var_dist", "n_trips"),
+        "tip_by_total_bin": part("by_total").select(
+            F.col("total_bin").alias("bin"), bin_label("total_bin", TOTAL_BINS).alias("label"),
+            "avg_tip", "var_tip", "n_tips"),
+        "total_tip_counts": part("total_tip").select(
+            "total_bin", bin_label("total_bin", TOTAL_BINS).alias("total_label"),
+            "tip_bin", bin_label("tip_bin", TIP_BINS).alias("tip_label"), "n_trips"),
+        "payment_distance_counts": part("payment_distance").select(
+            "payment_type", "distance_bin", bin_label("distance_bin", DISTANCE_BINS).alias("distance_label"), "n_trips"),
+        "tip_ratio_histogram": part("tip_ratio").select(
+            F.col("ratio_bin").alias("bin"), bin_label("ratio_bin", RATIO_BINS).alias("label"), "n_trips"),
+    }
+
+
 def avg_total_by_zone(t: DataFrame) -> DataFrame:
     """Mean total price per pickup zone: ``zone_id, avg_total`` (refunds included)."""
     return t.groupBy(F.col("pu_zone").alias("zone_id")).agg(F.avg("total_amount").alias("avg_total"))
@@ -182,6 +246,8 @@ __all__ = [
     "coarsen_histogram",
     "distance_by_payment",
     "independence_test",
+    "payment_aggregates",
+    "payment_reports_from",
     "payment_distance_table",
     "tip_by_total",
     "tip_ratio_histogram",

@@ -18,6 +18,7 @@ from farebox.functions.binning import (
 from farebox.operators import payments
 from farebox.operators.cleaning import valid_payments
 from farebox.plans.common import VALID_PAYMENT_TRIPS_SQL, publish_report, trips
+from farebox.sources.workspace import shared_dir
 
 
 def _valid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,22 @@ def coarse_tip_ratio_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.coarsen_histogram(hist, 41, 50)
 
 
+def payment_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Five payment reports from one scan of the valid paid trips.
+
+    The grouping-sets aggregate (one shuffle) is checkpointed to the shared
+    folder -- a few hundred rows -- and each report is derived from it.
+    Reports with a written form are published like their single-report jobs.
+    """
+    shared_dir(spark)
+    aggregates = payments.payment_aggregates(_valid(spark, data_dir)).checkpoint(eager=True)
+    reports = payments.payment_reports_from(aggregates)
+    orders = {"distance_by_payment": ["payment_type"], "tip_by_total_bin": ["bin"],
+              "total_tip_counts": ["total_bin", "tip_bin"], "tip_ratio_histogram": ["bin"]}
+    return {name: publish_report(spark, df, name, orders[name]) if name in orders else df
+            for name, df in reports.items()}
+
+
 def _binnable(c: str) -> Column:
     return F.col(c).isNotNull() & ~F.isnan(F.col(c))
 
