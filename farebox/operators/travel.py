@@ -136,14 +136,14 @@ def speed_reports_from(aggregates: DataFrame) -> dict[str, DataFrame]:
     def part(set_name: str) -> DataFrame:
         return aggregates.filter(F.col("speed_set") == set_name)
 
-    def profile(set_name: str, inner: str, cycle: str) -> DataFrame:
+    def profile(set_name: str, cycle: str) -> DataFrame:
         return part(set_name).groupBy(cycle).agg(
             F.avg("avg_speed").alias("mean_speed"), F.stddev_samp("avg_speed").alias("sd_speed")
         )
 
     return {
-        "speed_by_hour": profile("daily_hour", "day", "hour"),
-        "speed_by_weekday": profile("weekly_weekday", "week", "weekday"),
+        "speed_by_hour": profile("daily_hour", "hour"),
+        "speed_by_weekday": profile("weekly_weekday", "weekday"),
         "speed_by_pickup_zone_hour": part("pickup_zone_hour").select(
             "hour", F.col("pu_zone").alias("zone_id"), "avg_speed", "sd_speed"),
         "speed_by_dropoff_zone_hour": part("dropoff_zone_hour").select(
