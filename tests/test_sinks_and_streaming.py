@@ -186,3 +186,11 @@ def test_readers_match_column_names_without_case(spark, tmp_path, sf001):
     again = read_trip_extract(spark, epath)
     assert [f.name for f in again.schema.fields] == [f.name for f in TRIP_EXTRACT_SCHEMA.fields]
     assert canon(again.collect()) == canon(ext.collect())
+
+
+def test_empty_report_round_trip(spark):
+    from farebox.plans.common import publish_report
+
+    empty = spark.createDataFrame([], "zone_id int, avg_dist double")
+    back = publish_report(spark, empty, "empty_report", ["zone_id"])
+    assert back.count() == 0 and back.columns == ["zone_id", "avg_dist"]
