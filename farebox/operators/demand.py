@@ -180,3 +180,64 @@ def demand_reports_from(counts: DataFrame) -> dict[str, DataFrame]:
             .agg(F.avg("n").alias("mean_trips"), F.stddev_samp("n").alias("sd_trips"))
         )
     return out
+
+
+# Reports of :func:`hotspot_route_aggregates`: grouping keys (renamed on output) and the key that
+# is null exactly for rows the report's filter rejects.
+HOTSPOT_ROUTE_SETS = {
+    "pickup_hotspots_by_hour": ({"p_hour": "hour", "p_zone": "zone_id"}, "p_zone"),
+    "pickup_hotspots_by_month": ({"p_month": "month", "p_zone": "zone_id"}, "p_zone"),
+    "dropoff_hotspots_by_hour": ({"d_hour": "hour", "d_zone": "zone_id"}, "d_zone"),
+    "dropoff_hotspots_by_month": ({"d_month": "month", "d_zone": "zone_id"}, "d_zone"),
+    "routes_by_month": ({"r_month": "month", "r_pu": "pu_zone", "r_do": "do_zone"}, "r_pu"),
+}
+
+
+def hotspot_route_aggregates(t: DataFrame) -> DataFrame:
+    """Counts for both sides' hotspots by hour and month and routes by month, in one pass.
+
+    Each report has its own filter (known zones and stamps, drawable ids).
+    The filter is folded into that report's grouping keys, which are null
+    for rows it rejects, so one grouping-sets aggregate (one scan, one
+    shuffle) serves all five; ``report`` names each row's report, and
+    groups of rejected rows are dropped (kept rows never have a null key).
+    """
+    known = F.col("pu_zone").isNotNull() & F.col("do_zone").isNotNull() & F.col("pickup_ts").isNotNull()
+    pick = known & (F.col("pu_zone") < 264)
+    drop = known & F.col("dropoff_ts").isNotNull() & (F.col("do_zone") < 264)
+    route = known & (F.col("pu_zone") < 264) & (F.col("do_zone") < 264)
+    keyed = t.select(
+        F.when(pick, F.col("pu_zone")).alias("p_zone"),
+        F.when(pick, F.hour("pickup_ts")).alias("p_hour"),
+        F.when(pick, F.month("pickup_ts")).alias("p_month"),
+        F.when(drop, F.col("do_zone")).alias("d_zone"),
+        F.when(drop, F.hour("dropoff_ts")).alias("d_hour"),
+        F.when(drop, F.month("dropoff_ts")).alias("d_month"),
+        F.when(route, F.month("pickup_ts")).alias("r_month"),
+        F.when(route, F.col("pu_zone")).alias("r_pu"),
+        F.when(route, F.col("do_zone")).alias("r_do"),
+    )
+    keys = keyed.columns
+    sets = [[F.col(c) for c in cols] for cols, _ in HOTSPOT_ROUTE_SETS.values()]
+    agg = keyed.groupingSets(sets, *keys).agg(F.count(F.lit(1)).alias("n_trips"), F.grouping_id().alias("gid"))
+
+    def gid_of(cols):
+        return sum(1 << (len(keys) - 1 - i) for i, k in enumerate(keys) if k not in cols)
+
+    name = F.lit(None).cast("string")
+    kept = F.lit(False)
+    for report, (cols, guard) in HOTSPOT_ROUTE_SETS.items():
+        is_set = F.col("gid") == gid_of(cols)
+        name = F.when(is_set, F.lit(report)).otherwise(name)
+        kept = kept | (is_set & F.col(guard).isNotNull())
+    return agg.filter(kept).withColumn("report", name).drop("gid")
+
+
+def hotspot_route_reports_from(aggregates: DataFrame) -> dict[str, DataFrame]:
+    """The five reports of :func:`hotspot_route_aggregates`, under their usual columns."""
+    return {
+        report: aggregates.filter(F.col("report") == report).select(
+            *[F.col(src).alias(dst) for src, dst in cols.items()], "n_trips"
+        )
+        for report, (cols, _) in HOTSPOT_ROUTE_SETS.items()
+    }

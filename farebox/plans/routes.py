@@ -10,6 +10,7 @@ from farebox.operators import demand
 from farebox.operators.cleaning import known_zones
 from farebox.plans.common import PARSED_EXTRACT_SQL, extract, publish_parts, trips
 from farebox.sources.sinks import compact_parts
+from farebox.sources.workspace import shared_dir
 from farebox.sources.workspace import output_folder
 
 # Columns of the pickup-hour route part files, which carry no header.
@@ -81,6 +82,22 @@ def dropoff_hotspots_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_parts(spark, _hotspots(spark, data_dir, "month", "dropoff"), "dropoff_hotspots_by_month", _month_order())[0]
 
 
+def hotspot_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Both sides' hotspots by hour and month and routes by month, from one scan.
+
+    The grouping-sets counts (one shuffle) are checkpointed to the shared
+    folder -- at most one row per zone pair and month or zone and hour --
+    and split into the five results; the monthly hotspots are also written
+    as ordered part files like their single-report jobs.
+    """
+    shared_dir(spark)
+    aggregates = demand.hotspot_route_aggregates(trips(spark, data_dir)).checkpoint(eager=True)
+    reports = demand.hotspot_route_reports_from(aggregates)
+    for name in ("pickup_hotspots_by_month", "dropoff_hotspots_by_month"):
+        reports[name] = publish_parts(spark, reports[name], name, _month_order())[0]
+    return reports
+
+
 def compact_route_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the pickup-hour route part files into one sorted CSV report with a header.
 

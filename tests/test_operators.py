@@ -346,3 +346,14 @@ def test_payment_reports_from_one_pass_equal_single_reports(spark, odd):
         other = getattr(jobs, name)(spark, odd)
         assert df.columns == other.columns
         assert canon(df.collect()) == canon(other.collect())
+
+
+def test_hotspot_reports_from_one_pass_equal_single_reports(spark, odd):
+    from farebox.plans import routes as jobs
+
+    bundle = jobs.hotspot_reports(spark, odd)
+    assert len(bundle) == 5
+    for name, df in bundle.items():
+        other = getattr(jobs, name)(spark, odd)
+        assert df.columns == other.columns
+        assert canon(df.collect()) == canon(other.collect())
