@@ -8,7 +8,8 @@ The session comes from the environment (``spark-submit`` options or
 defaults); set ``spark.checkpoint.dir`` and ``farebox.output.dir`` there for
 a cluster. A job that publishes reports writes them under the output folder;
 the command prints the result rows (``--show``) or writes them as Parquet
-(``--out``).
+(``--out``); jobs that derive several reports from one pass give one
+table (or one subfolder) per report.
 """
 
 from __future__ import annotations
@@ -58,10 +59,15 @@ def main(argv: list[str] | None = None) -> int:
 
     spark = SparkSession.builder.appName(f"farebox {args.job}").getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
-    if args.out:
-        result.write.mode("errorifexists").parquet(args.out)
-    else:
-        result.show(args.show, truncate=False)
+    # Jobs that derive several reports from one pass return them by name.
+    results = result if isinstance(result, dict) else {None: result}
+    for name, df in results.items():
+        if args.out:
+            df.write.mode("errorifexists").parquet(args.out if name is None else f"{args.out}/{name}")
+        else:
+            if name is not None:
+                print(name)
+            df.show(args.show, truncate=False)
     return 0
 
 
