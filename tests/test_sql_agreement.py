@@ -115,3 +115,22 @@ def test_results_do_not_depend_on_session_time_zone(spark, data_root, job, sql):
     finally:
         spark.conf.unset("spark.sql.session.timeZone")
     assert got == canon(duck(path).execute(sql).fetchall())
+
+
+ANSI_SENSITIVE = [
+    (trips.conform_trip_extract, trips.CONFORM_TRIP_EXTRACT_SQL),
+    (trips.trip_duration_speed, trips.TRIP_DURATION_SPEED_SQL),
+    (payments.tip_ratio_histogram_wide, payments.TIP_RATIO_HISTOGRAM_WIDE_SQL),
+    (flows.hourly_zone_flow_report, flows.HOURLY_ZONE_FLOW_REPORT_SQL),
+]
+
+
+@pytest.mark.parametrize("job, sql", ANSI_SENSITIVE, ids=[j.__name__ for j, _ in ANSI_SENSITIVE])
+def test_results_do_not_depend_on_ansi_mode(spark, data_root, job, sql):
+    path = f"{data_root}/odd"
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        got = canon(job(spark, path).collect())
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert got == canon(duck(path).execute(sql).fetchall())
