@@ -137,3 +137,13 @@ def test_fare_error_by_zone_agrees_with_the_forest(spark, sf01):
     assert per_zone[20].n_trips == len(scored)
     assert per_zone[20].rmse == pytest.approx(_rmse(scored, "fare"), rel=1e-9)
     assert per_zone[20].rmse < per_zone[20].baseline_rmse
+
+
+def test_zones_without_trips_keep_a_null_cluster(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    clustered = {r.zone_id: r.cluster for r in models.zone_price_clusters(spark, folder).collect()}
+    named = models.zones_with_price_cluster(spark, folder).collect()
+    assert len(named) == len({r.zone_id for r in named})
+    for r in named:
+        assert r.cluster == clustered.get(r.zone_id)
+    assert any(r.cluster is None for r in named)

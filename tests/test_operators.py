@@ -357,3 +357,11 @@ def test_hotspot_reports_from_one_pass_equal_single_reports(spark, odd):
         other = getattr(jobs, name)(spark, odd)
         assert df.columns == other.columns
         assert canon(df.collect()) == canon(other.collect())
+
+
+def test_extreme_zones_keep_overlap(spark):
+    stats = spark.createDataFrame([(1, 5.0, "A", "X"), (2, 3.0, "B", "X"), (3, 4.0, "C", "Y")],
+                                  "zone_id int, avg_dist double, zone string, borough string")
+    got = [(r.extreme, r.rank, r.zone_id) for r in ranking.extreme_zones(stats, "avg_dist", 6).orderBy("extreme", "rank").collect()]
+    assert got == [("longest", 1, 1), ("longest", 2, 3), ("longest", 3, 2),
+                   ("shortest", 1, 2), ("shortest", 2, 3), ("shortest", 3, 1)]
