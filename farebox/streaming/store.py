@@ -127,10 +127,31 @@ def snapshot(spark: SparkSession, folder: str, keys: Sequence[str], schema: Stru
     return last
 
 
-def run_keyed(aggregated: DataFrame, folder: str, keys: Sequence[str]) -> DataFrame:
-    """Process everything that has arrived, then return the current result table."""
+def batches_since_snapshot(spark: SparkSession, folder: str) -> int:
+    """Number of change-log batches newer than the latest snapshot (from the file listing)."""
+    _, snap_id = _latest_snapshot(spark, folder)
+    try:
+        files = spark.read.parquet(f"{folder}/changes").inputFiles()
+    except Exception as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return 0
+        raise
+    ids = {int(m.group(1)) for f in files if (m := re.search(rf"/{BATCH_COL}=(\d+)/", f))}
+    return sum(1 for i in ids if i > snap_id)
+
+
+def run_keyed(aggregated: DataFrame, folder: str, keys: Sequence[str], snapshot_every: int = 50) -> DataFrame:
+    """Process everything that has arrived, then return the current result table.
+
+    Once ``snapshot_every`` batches have accumulated since the latest
+    snapshot, a new snapshot is written, so reading the table stays cheap
+    however long the stream runs.
+    """
+    spark = aggregated.sparkSession
     query = start_keyed(aggregated, folder)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return current(aggregated.sparkSession, folder, keys, aggregated.schema)
+    if snapshot_every and batches_since_snapshot(spark, folder) >= snapshot_every:
+        snapshot(spark, folder, keys, aggregated.schema)
+    return current(spark, folder, keys, aggregated.schema)

@@ -194,3 +194,18 @@ def test_empty_report_round_trip(spark):
     empty = spark.createDataFrame([], "zone_id int, avg_dist double")
     back = publish_report(spark, empty, "empty_report", ["zone_id"])
     assert back.count() == 0 and back.columns == ["zone_id", "avg_dist"]
+
+
+def test_run_keyed_snapshots_after_enough_batches(spark, tmp_path, sf001):
+    from farebox.streaming.store import batches_since_snapshot, run_keyed
+
+    table = read_trip_table(spark, f"{sf001}/yellow_trips.parquet")
+    src = tmp_path / "arriving"
+    for i, piece in enumerate(table.randomSplit([1.0] * 3, seed=9)):
+        piece.coalesce(1).write.parquet(str(src / f"p{i}"))
+    rows = conform_trips(spark.readStream.schema(TRIP_TABLE_SCHEMA).option("recursiveFileLookup", True)
+                         .option("maxFilesPerTrigger", 1).parquet(str(src)))
+    folder = str(tmp_path / "result")
+    result = run_keyed(jobs.zone_flow_by_hour_updates(rows), folder, ["hour", "location_id"], snapshot_every=2)
+    assert batches_since_snapshot(spark, folder) == 0
+    assert canon(result.collect()) == canon(demand.zone_flow_by_hour(conform_trips(table)).collect())
