@@ -6,7 +6,8 @@ from farebox.sources.workspace import OUTPUT_DIR_KEY, output_folder, output_root
 
 
 def test_configured_folders_are_used(spark, tmp_path):
-    assert shared_dir(spark) == spark.sparkContext.getCheckpointDir()
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    assert shared_dir(spark) == (configured or spark.sparkContext.getCheckpointDir())
     before = spark.conf.get(OUTPUT_DIR_KEY)
     spark.conf.set(OUTPUT_DIR_KEY, str(tmp_path / "reports"))
     try:
