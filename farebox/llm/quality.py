@@ -29,8 +29,8 @@ MIN_WORDS = 20
 MAX_REPEATED = 30
 WINDOW = 8  # words in a passage that counts as repeated
 
-MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_shouts",
-            "n_lines", "n_distinct_words")
+MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines",
+            "n_distinct_words")
 
 
 def _with(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -76,7 +76,6 @@ def measure(docs: DataFrame) -> DataFrame:
             "_lines": _with(lines, lambda x: F.struct(F.size(x).alias("n"), F.size(F.array_distinct(x)).alias("distinct"))),
             "n_symbols": count(r"[#*$%&|<>]").cast("long"),
             "n_capitals": count(r"\p{Lu}").cast("long"),
-            "n_shouts": count(r"[!?]").cast("long"),
         })
         .withColumns({
             **{c: F.col(f"_words.{c}").cast("long") for c in ("n_words", "word_chars", "n_repeat_words", "n_distinct_words")},
@@ -96,13 +95,17 @@ def _below(value: Column, good: float, bad: float) -> Column:
     return F.when(value <= good, 1).when(value > bad, -1).otherwise(0)
 
 
+def base_failed() -> Column:
+    """Whether a text misses one of the hard limits."""
+    return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
+
+
 def votes() -> dict[str, Column]:
     """One vote per rule, from the measures."""
     length = _share("word_chars", "n_words")
     return {
         "few_symbols": _below(_share("n_symbols", "n_words"), 0.02, 0.1),
         "few_capitals": _below(_share("n_capitals", "word_chars"), 0.1, 0.3),
-        "calm": _below(_share("n_shouts", "n_words"), 0.05, 0.25),
         "new_passages": _below(_share("n_repeat_words", "n_words"), 0.25, 0.4),
         "new_lines": _below(_share("n_dup_lines", "n_lines"), 0.25, 0.4),
         # Long texts repeat words by nature, so this rule only judges short ones.
@@ -112,7 +115,7 @@ def votes() -> dict[str, Column]:
 
 
 # Starting belief, worth PRIOR_WEIGHT documents: share of votes (bad, abstain, good) per class.
-PRIOR = {"good": (0.01, 0.09, 0.9), "bad": (0.3, 0.1, 0.6)}
+PRIOR = {"good": (0.005, 0.045, 0.95), "bad": (0.15, 0.05, 0.8)}  # junk tends to fail one rule, not all
 PRIOR_GOOD = 0.8
 PRIOR_WEIGHT = 20.0
 # No rule calls more than this share of good texts bad. Without the limit, a kind of junk that only one
@@ -134,9 +137,9 @@ def log_odds(model: dict) -> Column:
 
 
 def fit(measured: DataFrame, rounds: int = 20, tolerance: float = 2e-4) -> dict:
-    """How each rule votes on good and on bad texts, by expectation-maximisation."""
+    """How each rule votes on good and on bad texts, by expectation-maximisation over texts within the hard limits."""
     rules = list(votes())
-    patterns = materialise(measured.where(F.col("n_words") >= MIN_WORDS).select(*[v.alias(r) for r, v in votes().items()])
+    patterns = materialise(measured.where(~base_failed()).select(*[v.alias(r) for r, v in votes().items()])
                            .groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1))
     model = {"share": PRIOR_GOOD} | {c: dict.fromkeys(rules, p) for c, p in PRIOR.items()}
     for _ in range(rounds):
@@ -162,8 +165,7 @@ def judge(measured: DataFrame, model: dict) -> DataFrame:
     rules = votes()
     return (
         measured.withColumns(rules).withColumn("quality", 1 / (1 + F.exp(-log_odds(model)))).drop(*rules)
-        .withColumn("base_failed", (F.col("n_words") < MIN_WORDS)
-                    | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words")))
+        .withColumn("base_failed", base_failed())
         .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
     )
 
