@@ -63,3 +63,41 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most: int = 4_000_000
             end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
             yield batch.slice(at, end - at)
             at = end
+
+
+_RANDOM = np.random.default_rng(20240607)
+BYTE_CODES = _RANDOM.integers(0, 2**63, 256, dtype=np.uint64)  # a random number per byte, for hashing
+STEP, STEP_BACK = 0x9E3779B97F4A7C15, pow(0x9E3779B97F4A7C15, -1, 2**64)
+WHITE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+
+
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Scatter 64-bit numbers, so that each bit depends on all of the input's."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
+
+
+def powers(base: int, n: int) -> np.ndarray:
+    """base^0 ... base^(n-1) modulo 2^64."""
+    out = np.full(n, base, np.uint64)
+    out[:1] = 1
+    return np.multiply.accumulate(out)
+
+
+def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, in order, and the offsets of each text's words.
+
+    A word's hash is a polynomial in its bytes, taken as the difference of two
+    prefix sums and shifted back to the word's start.
+    """
+    inside = ~WHITE[flat]
+    first = inside.copy()
+    first[1:] &= ~inside[:-1]
+    edges = offsets[:-1][offsets[:-1] < len(flat)]
+    first[edges] = inside[edges]
+    last = inside.copy()
+    last[:-1] &= ~inside[1:] | first[1:]
+    starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
+    sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[flat] * powers(STEP, len(flat)), dtype=np.uint64))
+    return mixed((sums[ends] - sums[starts]) * powers(STEP_BACK, len(flat) + 1)[starts]), np.searchsorted(starts, offsets)
