@@ -33,6 +33,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,14 +107,26 @@ def _dealt(hashed: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]
         yield int(bucket[order[a]]), order[a:z]
 
 
-def _per_document(doc: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """doc_id and the packed values of each document."""
-    order = np.argsort(doc, kind="stable")
-    cuts = np.append(np.flatnonzero(np.append(True, np.diff(doc[order]) != 0)[: len(doc)]), len(doc))
-    values = np.stack([c[order] for c in columns], axis=1).astype(np.uint32)
-    data = pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * 4 * len(columns)).astype(np.int32)),
-                                                                  pa.py_buffer(np.ascontiguousarray(values))])
-    return pa.table({"doc_id": doc[order][cuts[:-1]], "places": data})
+def _to_documents(doc: np.ndarray, *columns: np.ndarray, buckets: int) -> pa.Table:
+    """Values on their way to their documents, packed by the documents' bucket."""
+    columns = [c.astype(np.uint32) for c in columns]
+    dealt = [(k, _pack(doc[r], *[c[r] for c in columns])) for k, r in _dealt(mixed(doc.view(np.uint64)), buckets)]
+    return pa.table({"bucket": pa.array([k for k, _ in dealt], pa.int32()), "payload": pa.array([p for _, p in dealt], pa.binary())})
+
+
+def _per_document(sent: DataFrame, width: int) -> DataFrame:
+    """doc_id and ``places`` (packed values, ``width`` columns) from what :func:`_to_documents` made."""
+
+    def gather(group: pa.Table) -> pa.Table:
+        doc, *columns = _unpack(group["payload"].to_pylist(), (np.int64, 1), *[(np.uint32, 1)] * width)
+        order = np.argsort(doc, kind="stable")
+        doc, values = doc[order], np.stack([c[order] for c in columns], axis=1)
+        cuts = np.append(np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[: len(doc)]), len(doc))
+        ends = pa.py_buffer((cuts * values.itemsize * width).astype(np.int32))
+        return pa.table({"doc_id": doc[cuts[:-1]],
+                         "places": pa.BinaryArray.from_buffers(pa.binary(), len(cuts) - 1, [None, ends, pa.py_buffer(values)])})
+
+    return sent.groupBy("bucket").applyInArrow(gather, "doc_id long, places binary")
 
 
 def surroundings(flat: np.ndarray, offsets: np.ndarray, row: np.ndarray, at: np.ndarray) -> np.ndarray:
@@ -202,12 +215,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         cuts = np.flatnonzero(np.append(True, hashed[1:] != hashed[:-1]))
         several = doc[cuts] != doc[np.append(cuts[1:], len(doc)) - 1]
         kept = np.repeat(several, np.diff(np.append(cuts, len(doc))))
-        return _per_document(doc[kept], place[kept])
+        return _to_documents(doc[kept], place[kept], buckets=buckets)
 
     def find_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", 1_000_000):
             flat, offsets = text_bytes(b.column("text"))
-            places = [np.frombuffer(b"".join(p), np.uint32) for p in b.column("places").to_pylist()]
+            places = [np.frombuffer(p, np.uint32) for p in b.column("places").to_pylist()]
             row = np.repeat(np.arange(b.num_rows), [len(p) for p in places])
             at = np.concatenate(places).astype(np.int64) + offsets[row]
             around, doc = surroundings(flat, offsets, row, at), b.column("doc_id").to_numpy()[row]
@@ -221,38 +234,32 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             before, after = _whole(around[again])
             again, before, after = (x[before + after >= LENGTH] for x in (again, before, after))
             place = at - offsets[row]
-            found = _per_document(doc[again], place[again] - before, place[again] + after)
+            known = _to_documents(doc[again], place[again] - before, place[again] + after, buckets=buckets)
             dealt = [(k, _pack(around[r], doc[r], place[r].astype(np.uint32)))
                      for k, r in ((k, sent[r]) for k, r in _dealt(hashed[sent], buckets))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k for k, _ in dealt], pa.int32()), pa.array([p for _, p in dealt], pa.binary()),
-                 pa.nulls(len(dealt), pa.int64())], ["bucket", "payload", "doc_id"])
-            for ranges in found.to_batches():
-                spread = pa.array((mixed(ranges.column(0).to_numpy().astype(np.uint64)) % np.uint64(buckets)).astype(np.int32))
-                yield pa.RecordBatch.from_arrays([spread, ranges.column(1), ranges.column(0)], ["bucket", "payload", "doc_id"])
+                 pa.array([False] * len(dealt), pa.bool_())], ["bucket", "payload", "known"])
+            yield from known.append_column("known", pa.array([True] * len(known), pa.bool_())).to_batches()
 
     def compare(group: pa.Table) -> pa.Table:
-        known = group.filter(group["doc_id"].is_valid())
-        sent = group.filter(group["doc_id"].is_null())
-        around, doc, place = _unpack(sent["payload"].to_pylist(), (np.uint8, LENGTH + BEFORE), (np.int64, 1), (np.uint32, 1))
-        found = pa.table({"doc_id": known["doc_id"], "places": known["payload"]})
+        known = group.filter(group["known"]).select(["bucket", "payload"])
+        around, doc, place = _unpack(group.filter(pc.invert(group["known"]))["payload"].to_pylist(),
+                                     (np.uint8, LENGTH + BEFORE), (np.int64, 1), (np.uint32, 1))
         if not len(doc):
-            return found
+            return known
         row, before, after = repeats(around, doc)
-        return pa.concat_tables([found, _per_document(doc[row], place[row] - before, place[row] + after)])
-
-    def by_document(places: DataFrame) -> DataFrame:
-        return places.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+        return pa.concat_tables([known, _to_documents(doc[row], place[row] - before, place[row] + after, buckets=buckets)])
 
-    shared = by_document(docs.mapInArrow(find_anchors, "bucket int, payload binary").groupBy("bucket")
-                         .applyInArrow(shared_anchors, "doc_id long, places binary"))
-    around = docs.join(shared, "doc_id").mapInArrow(find_surroundings, "bucket int, payload binary, doc_id long")
-    return by_document(around.groupBy("bucket").applyInArrow(compare, "doc_id long, places binary"))
+    packed = "bucket int, payload binary"
+    shared = _per_document(docs.mapInArrow(find_anchors, packed).groupBy("bucket").applyInArrow(shared_anchors, packed), 1)
+    around = docs.join(shared, "doc_id").mapInArrow(find_surroundings, f"{packed}, known boolean")
+    return _per_document(around.groupBy("bucket").applyInArrow(compare, packed), 2)
 
 
-def joined(places: list[bytes] | None) -> np.ndarray:
+def joined(places: bytes | None) -> np.ndarray:
     """Packed ranges as sorted rows (start, end) that neither overlap nor touch."""
-    ranges = np.frombuffer(b"".join(places or []), np.uint32).reshape(-1, 2).astype(np.int64)
+    ranges = np.frombuffer(places or b"", np.uint32).reshape(-1, 2).astype(np.int64)
     ranges = ranges[np.argsort(ranges[:, 0], kind="stable")]
     reach = np.maximum.accumulate(ranges[:, 1])
     new = np.append(True, ranges[1:, 0] > reach[:-1])[: len(ranges)]
@@ -280,7 +287,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), *columns],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
-    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("array<binary>"))
+    unnamed = docs.where(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("binary"))
     return given.join(repeated_ranges(given), "doc_id", "left").unionByName(unnamed).mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
 
