@@ -6,6 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,8 +86,8 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash of every word of the texts, in order, and the offsets of each text's words.
+def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A 64-bit hash of every word of the texts, in order, the offsets of each text's words, and each word's last two bytes.
 
     A word's hash is a polynomial in its bytes, taken as the difference of two
     prefix sums and shifted back to the word's start.
@@ -100,4 +101,32 @@ def word_hashes(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     last[:-1] &= ~inside[1:] | first[1:]
     starts, ends = np.flatnonzero(first), np.flatnonzero(last) + 1
     sums = np.append(np.uint64(0), np.cumsum(BYTE_CODES[flat] * powers(STEP, len(flat)), dtype=np.uint64))
-    return mixed((sums[ends] - sums[starts]) * powers(STEP_BACK, len(flat) + 1)[starts]), np.searchsorted(starts, offsets)
+    tails = flat[ends - 1] + np.where(ends - starts > 1, flat[ends - 2].astype(np.int64) << 8, 0)
+    return mixed((sums[ends] - sums[starts]) * powers(STEP_BACK, len(flat) + 1)[starts]), np.searchsorted(starts, offsets), tails
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of equal length as one compressed value, which shuffles better than single rows."""
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns))
+
+
+def unpack(payloads: list[bytes], *kinds: tuple[type, int]) -> list[np.ndarray]:
+    """Undo :func:`pack` for many payloads at once; ``kinds`` gives type and width of each column."""
+    row = sum(np.dtype(t).itemsize * w for t, w in kinds)
+    parts = [[np.zeros(0, t)] for t, _ in kinds]
+    for payload in payloads:
+        data = zstandard.ZstdDecompressor().decompress(payload)
+        rows, at = len(data) // row, 0
+        for part, (kind, width) in zip(parts, kinds, strict=True):
+            part.append(np.frombuffer(data, kind, rows * width, at))
+            at += rows * width * np.dtype(kind).itemsize
+    return [np.concatenate(p) if w == 1 else np.concatenate(p).reshape(-1, w) for p, (_, w) in zip(parts, kinds, strict=True)]
+
+
+def dealt(hashed: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of each bucket."""
+    bucket = (hashed % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
+    for a, z in zip(cuts, cuts[1:], strict=False):
+        yield int(bucket[order[a]]), order[a:z]

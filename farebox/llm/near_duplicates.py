@@ -56,7 +56,7 @@ def prefix_length(threshold: float, trees: int, recall: float, longest: int = 8)
 
 def word_runs(flat: np.ndarray, offsets: np.ndarray, run: int = RUN) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the texts' runs of ``run`` words, and the offsets of each text's runs."""
-    words, at = word_hashes(flat, offsets)
+    words, at, _ = word_hashes(flat, offsets)
     counts = np.diff(at)
     runs = np.where(counts > 0, np.maximum(counts - run + 1, 1), 0)
     out_at = np.append(0, np.cumsum(runs))
