@@ -34,7 +34,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -43,12 +42,15 @@ from farebox.llm.common import (
     BYTE_CODES,
     STEP,
     STEP_BACK,
+    dealt,
     mixed,
+    pack,
     powers,
     read_documents,
     shuffle_partitions,
     slices,
     text_bytes,
+    unpack,
 )
 
 LENGTH = 50  # bytes of a repeat
@@ -81,44 +83,18 @@ def anchors(flat: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return found, hashed[found]
 
 
-def _pack(*columns: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(b"".join(np.ascontiguousarray(c).tobytes() for c in columns))
-
-
-def _unpack(payloads: list[bytes], *kinds: tuple[type, int]) -> list[np.ndarray]:
-    """Undo :func:`_pack` for many payloads at once; ``kinds`` gives type and width of each column."""
-    row = sum(np.dtype(t).itemsize * w for t, w in kinds)
-    parts = [[np.zeros(0, t)] for t, _ in kinds]
-    for payload in payloads:
-        data = zstandard.ZstdDecompressor().decompress(payload)
-        rows, at = len(data) // row, 0
-        for part, (kind, width) in zip(parts, kinds, strict=True):
-            part.append(np.frombuffer(data, kind, rows * width, at))
-            at += rows * width * np.dtype(kind).itemsize
-    return [np.concatenate(p) if w == 1 else np.concatenate(p).reshape(-1, w) for p, (_, w) in zip(parts, kinds, strict=True)]
-
-
-def _dealt(hashed: np.ndarray, buckets: int) -> Iterator[tuple[int, np.ndarray]]:
-    """The rows of each bucket."""
-    bucket = (hashed % np.uint64(buckets)).astype(np.int64)
-    order = np.argsort(bucket, kind="stable")
-    cuts = np.flatnonzero(np.diff(bucket[order], prepend=-1, append=-1))
-    for a, z in zip(cuts, cuts[1:], strict=False):
-        yield int(bucket[order[a]]), order[a:z]
-
-
 def _to_documents(doc: np.ndarray, *columns: np.ndarray, buckets: int) -> pa.Table:
     """Values on their way to their documents, packed by the documents' bucket."""
     columns = [c.astype(np.uint32) for c in columns]
-    dealt = [(k, _pack(doc[r], *[c[r] for c in columns])) for k, r in _dealt(mixed(doc.view(np.uint64)), buckets)]
-    return pa.table({"bucket": pa.array([k for k, _ in dealt], pa.int32()), "payload": pa.array([p for _, p in dealt], pa.binary())})
+    parts = [(k, pack(doc[r], *[c[r] for c in columns])) for k, r in dealt(mixed(doc.view(np.uint64)), buckets)]
+    return pa.table({"bucket": pa.array([k for k, _ in parts], pa.int32()), "payload": pa.array([p for _, p in parts], pa.binary())})
 
 
 def _per_document(sent: DataFrame, width: int) -> DataFrame:
     """doc_id and ``places`` (packed values, ``width`` columns) from what :func:`_to_documents` made."""
 
     def gather(group: pa.Table) -> pa.Table:
-        doc, *columns = _unpack(group["payload"].to_pylist(), (np.int64, 1), *[(np.uint32, 1)] * width)
+        doc, *columns = unpack(group["payload"].to_pylist(), (np.int64, 1), *[(np.uint32, 1)] * width)
         order = np.argsort(doc, kind="stable")
         doc, values = doc[order], np.stack([c[order] for c in columns], axis=1)
         cuts = np.append(np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[: len(doc)]), len(doc))
@@ -204,12 +180,12 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             at, hashed = anchors(flat, offsets)
             row = np.searchsorted(offsets, at, "right") - 1
             doc, place = b.column("doc_id").to_numpy()[row], (at - offsets[row]).astype(np.uint32)
-            dealt = [(k, _pack((hashed[r] >> np.uint64(32)).astype(np.uint32), doc[r], place[r])) for k, r in _dealt(hashed, buckets)]
-            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in dealt], pa.int32()), pa.array([p for _, p in dealt], pa.binary())],
+            parts = [(k, pack((hashed[r] >> np.uint64(32)).astype(np.uint32), doc[r], place[r])) for k, r in dealt(hashed, buckets)]
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary())],
                                              ["bucket", "payload"])
 
     def shared_anchors(group: pa.Table) -> pa.Table:
-        hashed, doc, place = _unpack(group["payload"].to_pylist(), (np.uint32, 1), (np.int64, 1), (np.uint32, 1))
+        hashed, doc, place = unpack(group["payload"].to_pylist(), (np.uint32, 1), (np.int64, 1), (np.uint32, 1))
         order = np.lexsort((doc, hashed))
         hashed, doc, place = hashed[order], doc[order], place[order]
         cuts = np.flatnonzero(np.append(True, hashed[1:] != hashed[:-1]))
@@ -218,7 +194,7 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         return _to_documents(doc[kept], place[kept], buckets=buckets)
 
     def find_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in slices(batches, "text", 1_000_000):
+        for b in slices(batches, "text", 3_000_000):  # more at once packs better and meets more equals
             flat, offsets = text_bytes(b.column("text"))
             places = [np.frombuffer(p, np.uint32) for p in b.column("places").to_pylist()]
             row = np.repeat(np.arange(b.num_rows), [len(p) for p in places])
@@ -235,16 +211,16 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             again, before, after = (x[before + after >= LENGTH] for x in (again, before, after))
             place = at - offsets[row]
             known = _to_documents(doc[again], place[again] - before, place[again] + after, buckets=buckets)
-            dealt = [(k, _pack(around[r], doc[r], place[r].astype(np.uint32)))
-                     for k, r in ((k, sent[r]) for k, r in _dealt(hashed[sent], buckets))]
+            parts = [(k, pack(around[r], doc[r], place[r].astype(np.uint32)))
+                     for k, r in ((k, sent[r]) for k, r in dealt(hashed[sent], buckets))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([k for k, _ in dealt], pa.int32()), pa.array([p for _, p in dealt], pa.binary()),
-                 pa.array([False] * len(dealt), pa.bool_())], ["bucket", "payload", "known"])
+                [pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary()),
+                 pa.array([False] * len(parts), pa.bool_())], ["bucket", "payload", "known"])
             yield from known.append_column("known", pa.array([True] * len(known), pa.bool_())).to_batches()
 
     def compare(group: pa.Table) -> pa.Table:
         known = group.filter(group["known"]).select(["bucket", "payload"])
-        around, doc, place = _unpack(group.filter(pc.invert(group["known"]))["payload"].to_pylist(),
+        around, doc, place = unpack(group.filter(pc.invert(group["known"]))["payload"].to_pylist(),
                                      (np.uint8, LENGTH + BEFORE), (np.int64, 1), (np.uint32, 1))
         if not len(doc):
             return known
