@@ -37,6 +37,16 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def set_aside(docs: DataFrame, *used: str) -> DataFrame:
+    """The columns ``used`` and all others in one struct, so that no name can clash with an operator's own."""
+    return docs.select(*used, F.struct(F.lit(0).alias("_none"), *[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("_rest"))
+
+
+def restored(docs: DataFrame, columns: list[str], **new: Column) -> list[Column]:
+    """Undo :func:`set_aside`: the named columns in order, with those in ``new`` replaced."""
+    return [new[c].alias(c) if c in new else F.col(c) if c in docs.columns else F.col(f"_rest.`{c}`").alias(c) for c in columns]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

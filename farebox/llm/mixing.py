@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import materialise, read_documents, word_count
+from farebox.llm.common import materialise, read_documents, restored, set_aside, word_count
 
 ROWS_PER_RANGE = 50_000
 
@@ -141,8 +141,8 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     lies before the cut.
     """
     times = F.when(F.col("size") > 0, F.floor(F.col("taken") / F.col("size") + 0.5)).otherwise(0).cast("int")
-    copies = F.explode(F.array_repeat(F.lit(0), times))
-    return mix(docs, **options).select(*[F.col(f"`{c}`") for c in docs.columns], copies.alias("_copy")).drop("_copy")
+    taken = mix(set_aside(docs, "doc_id", "text", "source"), **options).withColumn("copy", F.explode(F.array_repeat(F.lit(0), times)))
+    return taken.select(restored(taken.select("doc_id", "text", "source"), docs.columns))
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,8 +40,9 @@ def _with(value: Column, then: Callable[[Column], Column]) -> Column:
 
 def _repeated_words(hashes: Column) -> Column:
     """Words covered by windows that occur at least twice, from the words' hashes."""
-    starts = F.sequence(F.lit(1), F.size(hashes) - (WINDOW - 1))
-    windows = F.transform(starts, lambda i: F.xxhash64(F.slice(hashes, i, WINDOW)))
+    starts = F.sequence(F.lit(0), F.size(hashes) - WINDOW)
+    # Single look-ups: a slice would copy the whole array for every window.
+    windows = F.transform(starts, lambda i: F.xxhash64(*[F.get(hashes, i + k) for k in range(WINDOW)]))
 
     def covered(w: Column) -> Column:
         placed = F.sort_array(F.transform(w, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))

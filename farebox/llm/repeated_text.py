@@ -36,6 +36,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from farebox.functions.workers import ship_package
 from farebox.llm.common import (
@@ -47,6 +48,8 @@ from farebox.llm.common import (
     pack,
     powers,
     read_documents,
+    restored,
+    set_aside,
     shuffle_partitions,
     slices,
     text_bytes,
@@ -243,9 +246,13 @@ def joined(places: bytes | None) -> np.ndarray:
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """doc_id, n_bytes, n_removed, n_spans, kept_sha256 and kept_text of every document."""
+    """Documents with n_bytes, n_removed, n_spans, kept_sha256 and kept_text in place of their text.
+
+    Columns of the input that have one of these names are replaced.
+    """
     ship_package()
-    docs = docs.select("doc_id", "text")
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text", "places")
+    rest = [c for c in docs.columns if c != "text"]
     given = docs.where(F.col("doc_id").isNotNull())
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,18 +263,27 @@ def without_repeats(docs: DataFrame) -> DataFrame:
                 for start, end in ranges:
                     kept.append(data[at:start])
                     at = end
-                rest = b"".join([*kept, data[at:]])
-                out.append((len(data), len(data) - len(rest), len(ranges), hashlib.sha256(rest).hexdigest(),
-                            None if text is None else rest.decode("utf-8", "ignore")))
+                left = b"".join([*kept, data[at:]])
+                out.append((len(data), len(data) - len(left), len(ranges), hashlib.sha256(left).hexdigest(),
+                            None if text is None else left.decode("utf-8", "ignore")))
             columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), [*[pa.int64()] * 3, pa.string(), pa.string()], strict=True)]
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), *columns],
-                                             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
+            yield pa.RecordBatch.from_arrays([*map(b.column, rest), *columns],
+                                             [*rest, "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"])
 
+    # Both joins with the texts read the same columns, so that Spark shuffles the texts once.
     unnamed = docs.where(F.col("doc_id").isNull()).withColumn("places", F.lit(None).cast("binary"))
-    return given.join(repeated_ranges(given), "doc_id", "left").unionByName(unnamed).mapInArrow(
-        cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    ranged = given.join(repeated_ranges(given), "doc_id", "left").select(*docs.columns, "places").unionByName(unnamed)
+    number, text = F.lit(0).cast("long"), F.lit("").cast("string")
+    schema = docs.drop("text").withColumns({"n_bytes": number, "n_removed": number, "n_spans": number, "kept_sha256": text, "kept_text": text})
+    return ranged.mapInArrow(cut, StructType([StructField(f.name, f.dataType) for f in schema.schema]))
+
+
+def cut_documents(docs: DataFrame) -> DataFrame:
+    """The documents with repeated passages cut from ``text``; ``n_chars``, if there, follows."""
+    left = without_repeats(set_aside(docs, "doc_id", "text"))
+    return left.select(restored(left.select("doc_id"), docs.columns, text=F.col("kept_text"), n_chars=F.char_length("kept_text").cast("long")))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document once passages of earlier documents are cut."""
-    return without_repeats(read_documents(spark, data_dir)).drop("kept_text")
+    return without_repeats(read_documents(spark, data_dir).select("doc_id", "text")).drop("kept_text")
