@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from farebox.llm.common import read_documents
 from farebox.llm.mixing import mixed_documents
 from farebox.llm.near_duplicates import one_of_each
-from farebox.llm.pieces import decode_texts, default_vocabulary, encode_texts
+from farebox.llm.pieces import default_vocabulary, encode_texts
 from farebox.llm.quality import good_documents
 from farebox.llm.repeated_text import cut_documents
 from farebox.sources.workspace import output_folder
@@ -39,9 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents with ``piece_ids``, and whether these decode to the text exactly."""
-    vocabulary = default_vocabulary()
-    decoded = decode_texts(encode_texts(docs, vocabulary), vocabulary)
-    return decoded.withColumn("decodes", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
+    return encode_texts(docs, default_vocabulary()).withColumn("decodes", F.col("decoded").eqNullSafe(F.col("text"))).drop("decoded")
 
 
 STAGES = [

@@ -29,6 +29,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from farebox.functions.workers import ship_package
 from farebox.llm.common import read_documents, slices
@@ -222,35 +223,19 @@ def log_scores(stored: np.ndarray, usable: np.ndarray) -> np.ndarray:
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``piece_ids`` to documents."""
+    """Add ``piece_ids`` and ``decoded``, the text that these give back, to documents."""
     ship_package()
     shared = docs.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    kept = docs.drop("piece_ids")
+    kept = docs.drop("piece_ids", "decoded")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary.restored(shared.value)
-        for b in slices(batches, "text"):
+        for b in slices(batches, "text", 1_000_000):
             ids = vocabulary.encode(b.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([*b.columns, ids], [*b.schema.names, "piece_ids"])
+            yield pa.RecordBatch.from_arrays([*b.columns, ids, vocabulary.decode(ids)], [*b.schema.names, "piece_ids", "decoded"])
 
-    return kept.mapInArrow(encode, kept.withColumn("piece_ids", F.array().cast("array<int>")).schema)
-
-
-def decode_texts(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the text of ``piece_ids``."""
-    ship_package()
-    shared = encoded.sparkSession.sparkContext.broadcast(vars(vocabulary))
-    kept = encoded.drop("decoded")
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary.restored(shared.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                b = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([*b.columns, vocabulary.decode(b.column("piece_ids"))],
-                                                 [*b.schema.names, "decoded"])
-
-    return kept.mapInArrow(decode, kept.withColumn("decoded", F.lit("").cast("string")).schema)
+    added = {"piece_ids": F.array().cast("array<int>"), "decoded": F.lit("").cast("string")}
+    return kept.mapInArrow(encode, StructType([StructField(f.name, f.dataType) for f in kept.withColumns(added).schema]))
 
 
 def default_vocabulary() -> Vocabulary:
@@ -260,6 +245,5 @@ def default_vocabulary() -> Vocabulary:
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of every document, and the text they decode to."""
-    vocabulary = default_vocabulary()
-    encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), vocabulary).drop("text")
-    return decode_texts(encoded, vocabulary).select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids", "decoded")
+    encoded = encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), default_vocabulary())
+    return encoded.select("doc_id", F.coalesce(F.size("piece_ids"), F.lit(0)).alias("n_pieces"), "piece_ids", "decoded")
