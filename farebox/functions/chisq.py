@@ -1,9 +1,8 @@
 """Upper tail of the chi-square distribution.
 
 One scalar per independence test, so it runs as a vectorised pandas UDF over
-the single result row. ``Q(a, x)`` is the regularised upper incomplete gamma
-function, evaluated by its power series below ``a + 1`` and by a continued
-fraction above (the classical Legendre/Lentz scheme).
+the single result row. Degrees of freedom are whole numbers, so the tail is a
+finite sum.
 """
 
 from __future__ import annotations
@@ -20,55 +19,18 @@ from farebox.functions.workers import ship_package
 
 ship_package()
 
-_EPS = 1e-15
-_TINY = 1e-300
-_MAX_TERMS = 10_000
-
-
-def _lower_series(a: float, x: float) -> float:
-    """Regularised lower gamma P(a, x) by its power series."""
-    term = total = 1.0 / a
-    n = a
-    for _ in range(_MAX_TERMS):
-        n += 1.0
-        term *= x / n
-        total += term
-        if abs(term) < abs(total) * _EPS:
-            break
-    return total * math.exp(-x + a * math.log(x) - math.lgamma(a))
-
-
-def _upper_fraction(a: float, x: float) -> float:
-    """Regularised upper gamma Q(a, x) by a continued fraction."""
-    b = x + 1.0 - a
-    c = 1.0 / _TINY
-    d = 1.0 / b
-    h = d
-    for i in range(1, _MAX_TERMS):
-        an = -i * (i - a)
-        b += 2.0
-        d = an * d + b
-        d = _TINY if abs(d) < _TINY else d
-        c = b + an / c
-        c = _TINY if abs(c) < _TINY else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < _EPS:
-            break
-    return math.exp(-x + a * math.log(x) - math.lgamma(a)) * h
-
-
 def chi2_survival(statistic: float, dof: float) -> float:
     """P(X >= statistic) for X chi-square with ``dof`` degrees of freedom; 1 for dof 0."""
     if statistic is None or dof is None or math.isnan(statistic):
         return float("nan")
     if dof <= 0 or statistic <= 0:
         return 1.0
-    a, x = dof / 2.0, statistic / 2.0
-    if x < a + 1.0:
-        return max(0.0, 1.0 - _lower_series(a, x))
-    return _upper_fraction(a, x)
+    x = statistic / 2.0
+    # Each two degrees of freedom add one term; an odd number starts from the normal tail.
+    odd = dof % 2
+    total = math.erfc(math.sqrt(x)) if odd else 0.0
+    powers = (k + odd / 2 for k in range(int(dof) // 2))
+    return min(1.0, total + math.fsum(math.exp(p * math.log(x) - x - math.lgamma(p + 1)) for p in powers))
 
 
 @pandas_udf(DoubleType())

@@ -58,15 +58,19 @@ def fare_dataset(t: DataFrame, train_zone: int = 21, test_zone: int = 20) -> Dat
     )
 
 
+TRAINING_PARTITIONS = 8
+
+
 def compact_for_training(ds: DataFrame) -> DataFrame:
-    """Spread a thin training set over the cluster's cores before an iterative fit.
+    """Put a thin training set into a few partitions, in an order that depends on its values alone.
 
     A filter of a large scan (one or two zones of a year of trips) keeps the
     scan's partition count, mostly empty; every iteration of a forest or an
-    elastic net would pay for each of them. One small shuffle to the
-    session's default parallelism fixes that; the model caches the result.
+    elastic net would pay for each of them. Forests also draw their samples by
+    partition and row, so rows are placed and sorted by value: the same data
+    gives the same model on any number of cores.
     """
-    return ds.repartition(ds.sparkSession.sparkContext.defaultParallelism)
+    return ds.repartition(TRAINING_PARTITIONS, *ds.columns).sortWithinPartitions(*ds.columns)
 
 
 def feature_correlation(ds: DataFrame, features: list[str], label: str) -> DataFrame:
@@ -117,7 +121,7 @@ def fit_forest(train: DataFrame, features: list[str], label: str, seed: int = 42
     forest = RandomForestRegressor(
         featuresCol="features", labelCol=label, numTrees=num_trees, maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
-    data = train.withColumn(label, F.col(label).cast("double"))
+    data = compact_for_training(train.withColumn(label, F.col(label).cast("double")))
     return Pipeline(stages=[assemble(features), forest]).fit(data)
 
 

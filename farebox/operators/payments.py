@@ -112,9 +112,8 @@ def independence_test(cells: DataFrame, row: str, col: str, count: str = "n") ->
 
     ``cells`` holds one row per observed (row, col) pair with its count;
     absent pairs count 0. With row sums R, column sums C and total N, each
-    cell's expectation is ``E = R * C / N``. The statistic is
-    ``N * (sum(O^2 / (R*C)) - 1)``, which already accounts for the empty
-    cells. For one degree of freedom (a 2 x 2 table) Yates' correction
+    cell's expectation is ``E = R * C / N``. The statistic is the sum of
+    ``(O - E)^2 / E`` over all cells, empty ones included. For one degree of freedom (a 2 x 2 table) Yates' correction
     shrinks every ``|O - E|`` by 0.5, not below 0; the four expectations come
     from the marginals, so empty cells are included there too.
 
@@ -136,7 +135,8 @@ def independence_test(cells: DataFrame, row: str, col: str, count: str = "n") ->
     )
     summary = marg.agg(
         F.first("n").alias("n"),
-        F.sum(F.col("o") * F.col("o") / (F.col("r") * F.col("c"))).alias("sum_ratio"),
+        F.sum(F.pow(F.col("o") - F.col("r") * F.col("c") / F.col("n"), 2) / (F.col("r") * F.col("c") / F.col("n"))).alias("present"),
+        F.sum(F.col("r") * F.col("c") / F.col("n")).alias("expected"),
         F.count_distinct("row_key").alias("n_rows"),
         F.count_distinct("col_key").alias("n_cols"),
         # Yates: contributions of observed cells, and their expectations' penalty terms.
@@ -147,7 +147,7 @@ def independence_test(cells: DataFrame, row: str, col: str, count: str = "n") ->
         F.collect_set(F.struct(F.col("row_key").alias("k"), F.col("r").alias("s"))).alias("row_sums"),
         F.collect_set(F.struct(F.col("col_key").alias("k"), F.col("c").alias("s"))).alias("col_sums"),
     )
-    dof = ((F.col("n_rows") - 1) * (F.col("n_cols") - 1)).cast("bigint")
+    dof = (F.greatest(F.col("n_rows") - 1, F.lit(0)) * F.greatest(F.col("n_cols") - 1, F.lit(0))).cast("bigint")
     # Sum of the empty-cell term over all r x c cells of the 2 x 2 table, from the marginals.
     yates_all = F.aggregate(
         F.col("row_sums"),
@@ -160,7 +160,8 @@ def independence_test(cells: DataFrame, row: str, col: str, count: str = "n") ->
             + F.pow(F.greatest(r["s"] * c["s"] / F.col("n") - 0.5, F.lit(0.0)), 2) / (r["s"] * c["s"] / F.col("n")),
         ),
     )
-    plain = F.greatest(F.col("n") * (F.col("sum_ratio") - 1.0), F.lit(0.0))
+    # An empty cell adds its expectation; all expectations sum to n.
+    plain = F.col("present") + F.greatest(F.col("n") - F.col("expected"), F.lit(0.0))
     yates = F.col("yates_observed") + yates_all - F.col("yates_if_empty")
     # The marginal arrays matter only for one degree of freedom (two rows, two columns).
     stat = F.when(dof <= 0, F.lit(0.0)).when(dof == 1, yates).otherwise(plain)

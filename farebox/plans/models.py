@@ -19,7 +19,7 @@ from farebox.plans.common import (
     zones,
 )
 from farebox.sources.sinks import write_report
-from farebox.sources.workspace import output_folder
+from farebox.sources.workspace import output_folder, shared_dir
 
 
 # Fixed seed of every model fit, so results are reproducible.
@@ -114,7 +114,8 @@ def demand_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _demand_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ds = models.demand_dataset(trips(spark, data_dir), (87,))
+    shared_dir(spark)
+    ds = models.demand_dataset(trips(spark, data_dir), (87,)).checkpoint()  # a few thousand rows, read by every step
     keep = ["month", "week", "weekday", "hour", "n_trips"]
     return ds.filter(F.col("split") == "train").select(*keep), ds.filter(F.col("split") == "test").select(*keep)
 
@@ -144,7 +145,7 @@ def demand_mlp_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
     train, test = _demand_splits(spark, data_dir)
     net = MLPRegressor(inputCols=models.DEMAND_FEATURES, labelCol="n_trips", layers=DEMAND_LAYERS, seed=SEED,
-                       numPartitions=max(1, min(4, spark.sparkContext.defaultParallelism)))
+                       numPartitions=4)
     model = Pipeline(stages=[net]).fit(train)
     path = output_folder(spark, "demand_mlp_model") + "/model"
     models.save_model(model, path)
@@ -176,8 +177,9 @@ def avg_total_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
-    # k-means persists its own input while fitting; the per-zone totals need no cache of their own.
-    return clustering.cluster_zones(_avg_totals(spark, data_dir), k=6, seed=1)
+    shared_dir(spark)
+    totals = _avg_totals(spark, data_dir).checkpoint()  # one row per zone, so that fitting doesn't scan the trips again
+    return clustering.cluster_zones(totals, k=6, seed=1)
 
 
 def zone_price_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

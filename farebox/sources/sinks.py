@@ -60,10 +60,11 @@ def write_report(df: DataFrame, path: str, order_by=None) -> str:
 
     The new version supersedes earlier ones; returns its folder.
     """
+    df = df.repartition(1)  # one writer behind a parallel scan
     if order_by:
-        df = df.orderBy(*_sort_keys(order_by))
+        df = df.sortWithinPartitions(*_sort_keys(order_by))
     folder = f"{path.rstrip('/')}/{new_version()}"
-    df.coalesce(1).write.mode("errorifexists").csv(folder, header=True)
+    df.write.mode("errorifexists").csv(folder, header=True)
     return folder
 
 

@@ -32,11 +32,14 @@ BATCH_COL = "_batch_id"
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str = "*.parquet",
                 files_per_batch: int | None = None, fmt: str = "parquet") -> DataFrame:
-    """Rows of files arriving in ``folder`` (only names matching ``pattern``), with a declared schema."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """Rows of files arriving in ``folder`` with a declared schema.
+
+    ``pattern`` picks files, or tables stored as folders of part files, by name.
+    """
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.format(fmt).load(folder)
+    return reader.format(fmt).load(f"{folder.rstrip('/')}/{pattern}")
 
 
 def start_keyed(aggregated: DataFrame, folder: str, name: str | None = None, available_now: bool = True) -> StreamingQuery:
@@ -80,10 +83,12 @@ def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[str | None, int]
     return f"{folder}/snapshots/upto={best}", best
 
 
-def current(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType) -> DataFrame:
+def current(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType,
+            upto: int | None = None) -> DataFrame:
     """The result table: for each key, its row from the latest batch that touched it.
 
-    ``schema`` is the aggregation's output schema (keys and values).
+    ``schema`` is the aggregation's output schema (keys and values); later
+    batches than ``upto``, if given, are left out.
     """
     values = [f.name for f in schema.fields if f.name not in keys]
     full = StructType(schema.fields + [StructField(BATCH_COL, LongType())])
@@ -93,7 +98,8 @@ def current(spark: SparkSession, folder: str, keys: Sequence[str], schema: Struc
         parts.append(spark.read.schema(full).parquet(snap_path))
     try:
         changes = spark.read.schema(full).parquet(f"{folder}/changes")
-        parts.append(changes.filter(F.col(BATCH_COL) > snap_id))
+        changes = changes.filter(F.col(BATCH_COL) > snap_id)
+        parts.append(changes if upto is None else changes.filter(F.col(BATCH_COL) <= upto))
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err):
             raise
@@ -110,7 +116,6 @@ def snapshot(spark: SparkSession, folder: str, keys: Sequence[str], schema: Stru
     The snapshot is written to a new folder ``snapshots/upto=<id>`` and used
     by readers once complete; nothing is deleted.
     """
-    table = current(spark, folder, keys, schema)
     full = StructType(schema.fields + [StructField(BATCH_COL, LongType())])
     try:
         last = spark.read.schema(full).parquet(f"{folder}/changes").agg(F.max(BATCH_COL)).first()[0]
@@ -121,6 +126,7 @@ def snapshot(spark: SparkSession, folder: str, keys: Sequence[str], schema: Stru
     _, snap_id = _latest_snapshot(spark, folder)
     if last is None or last <= snap_id:
         return snap_id
+    table = current(spark, folder, keys, schema, upto=last)  # batches that arrive from now on are for the next one
     table.withColumn(BATCH_COL, F.lit(last).cast("bigint")).write.mode("errorifexists").parquet(
         f"{folder}/snapshots/upto={last}"
     )
