@@ -153,8 +153,15 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int =
 
     given = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).withColumn("same", F.md5("text"))
     signed = materialise(given.mapInArrow(sign, "doc_id long, same string, nodes array<long>"))
-    texts = signed.groupBy("same").agg(F.min("doc_id").alias("text_id"))
-    members = materialise(signed.join(texts, "same").select("doc_id", "text_id", "nodes"))
+    texts = materialise(signed.groupBy("same").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n")))
+    # A text with more than its thousandth of all documents is frequent. There are fewer than a thousand of these,
+    # so they are looked up where the documents are instead of gathering all copies of one text in a task.
+    frequent = texts.where(F.col("n") > signed.count() / 1000).select("same", "text_id")
+    looked_up = signed.join(F.broadcast(frequent), "same", "left")
+    members = materialise(
+        looked_up.where("text_id IS NOT NULL").select("doc_id", "text_id", "nodes").unionByName(
+            looked_up.where("text_id IS NULL").drop("text_id").join(texts, "same").select("doc_id", "text_id", "nodes"))
+    )
 
     # Nodes with at least two different texts, cut into blocks; each text goes to all pairs that its block is in.
     placed = members.where("doc_id = text_id").dropDuplicates(["text_id"]).select("text_id", "nodes", F.posexplode("nodes").alias("tree", "node"))
