@@ -23,10 +23,26 @@ def _vectors(avg_totals: DataFrame, value: str) -> DataFrame:
 
 
 def fit_kmeans(avg_totals: DataFrame, k: int = 6, seed: int = 1, value: str = "avg_total",
-               max_iter: int = 500) -> KMeansModel:
-    """Fit k-means to convergence (tolerance 0): centres end as the means of their members."""
-    km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="raw_cluster", maxIter=max_iter, tol=0.0)
-    return km.fit(_vectors(avg_totals, value))
+               max_iter: int = 500, attempts: int = 20) -> KMeansModel:
+    """Fit k-means to convergence (tolerance 0): centres end as the means of their members.
+
+    Works on distinct values weighted by their number of zones, so that no two
+    centres start at the same value. With at least ``k`` distinct values no
+    cluster is empty: a fit that leaves one empty is repeated from other values.
+    """
+    distinct = avg_totals.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").cast("double").alias("zones"))
+    points = _vectors(distinct.repartition(1).sortWithinPartitions(value), value).cache()
+    try:
+        wanted = min(k, points.count())
+        for attempt in range(attempts):
+            km = KMeans(k=k, seed=seed + attempt, featuresCol="features", predictionCol="raw_cluster", weightCol="zones",
+                        maxIter=max_iter, tol=0.0, initMode="random" if attempt else "k-means||")
+            model = km.fit(points)
+            if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:
+                return model
+    finally:
+        points.unpersist()
+    raise RuntimeError(f"k-means left a cluster empty in {attempts} attempts (k = {k})")
 
 
 def _renumbered(model: KMeansModel) -> tuple[list[float], dict[int, int]]:
@@ -72,8 +88,7 @@ def silhouette_sweep(avg_totals: DataFrame, ks=range(2, 10), seed: int = 1, valu
                                     metricName="silhouette", distanceMeasure="squaredEuclidean")
 
     def score(k: int) -> tuple[int, float]:
-        km = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="raw_cluster", maxIter=500, tol=0.0)
-        return int(k), float(evaluator.evaluate(km.fit(data).transform(data)))
+        return int(k), float(evaluator.evaluate(fit_kmeans(data, k, seed, value).transform(data)))
 
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
