@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
+from farebox.sources.sinks import new_version
+
 BATCH_COL = "_batch_id"
 
 
@@ -65,22 +67,18 @@ def start_keyed(aggregated: DataFrame, folder: str, name: str | None = None, ava
 
 
 def _latest_snapshot(spark: SparkSession, folder: str) -> tuple[str | None, int]:
-    """Path and batch id of the newest snapshot, or (None, -1).
+    """Path and batch id of the newest complete snapshot, or (None, -1).
 
-    Snapshot files become visible only when their write job commits, so a
-    snapshot that is listed is complete.
+    ``complete`` lists the snapshots whose files were all written; a
+    half-written one isn't in it.
     """
     try:
-        files = spark.read.parquet(f"{folder}/snapshots").inputFiles()
+        newest = spark.read.schema("upto long, name string").parquet(f"{folder}/complete").orderBy(F.desc("upto")).first()
     except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return None, -1
-        raise
-    ids = {int(m.group(1)) for f in files if (m := re.search(r"/upto=(\d+)/", f))}
-    if not ids:
-        return None, -1
-    best = max(ids)
-    return f"{folder}/snapshots/upto={best}", best
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        newest = None
+    return (f"{folder}/snapshots/{newest.name}", newest.upto) if newest else (None, -1)
 
 
 def current(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType,
@@ -113,8 +111,8 @@ def current(spark: SparkSession, folder: str, keys: Sequence[str], schema: Struc
 def snapshot(spark: SparkSession, folder: str, keys: Sequence[str], schema: StructType) -> int:
     """Fold the change log into a snapshot as of its latest batch; returns that batch id.
 
-    The snapshot is written to a new folder ``snapshots/upto=<id>`` and used
-    by readers once complete; nothing is deleted.
+    The snapshot is written to a new folder under ``snapshots`` and used by
+    readers once it is listed as complete; nothing is deleted.
     """
     full = StructType(schema.fields + [StructField(BATCH_COL, LongType())])
     try:
@@ -127,9 +125,10 @@ def snapshot(spark: SparkSession, folder: str, keys: Sequence[str], schema: Stru
     if last is None or last <= snap_id:
         return snap_id
     table = current(spark, folder, keys, schema, upto=last)  # batches that arrive from now on are for the next one
-    table.withColumn(BATCH_COL, F.lit(last).cast("bigint")).write.mode("errorifexists").parquet(
-        f"{folder}/snapshots/upto={last}"
-    )
+    name = new_version()
+    table.withColumn(BATCH_COL, F.lit(last).cast("bigint")).write.parquet(f"{folder}/snapshots/{name}")
+    done = spark.range(1).select(F.lit(last).cast("bigint").alias("upto"), F.lit(name).alias("name"))
+    done.coalesce(1).write.mode("append").parquet(f"{folder}/complete")
     return last
 
 

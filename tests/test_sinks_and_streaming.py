@@ -209,3 +209,16 @@ def test_run_keyed_snapshots_after_enough_batches(spark, tmp_path, sf001):
     result = run_keyed(jobs.zone_flow_by_hour_updates(rows), folder, ["hour", "location_id"], snapshot_every=2)
     assert batches_since_snapshot(spark, folder) == 0
     assert canon(result.collect()) == canon(demand.zone_flow_by_hour(conform_trips(table)).collect())
+
+
+def test_half_written_snapshot_is_ignored(spark, tmp_path):
+    from farebox.streaming.store import current, snapshot
+
+    folder = str(tmp_path / "report")
+    for batch, n in enumerate((5, 7)):
+        spark.sql(f"SELECT 1 AS k, {n} AS n").write.parquet(f"{folder}/changes/_batch_id={batch}")
+    spark.sql("SELECT 1 AS k, 99 AS n, 9L AS _batch_id").write.parquet(f"{folder}/snapshots/unfinished")
+    schema = spark.sql("SELECT 1 AS k, 1 AS n").schema
+    assert [tuple(r) for r in current(spark, folder, ["k"], schema).collect()] == [(1, 7)]
+    assert snapshot(spark, folder, ["k"], schema) == 1
+    assert [tuple(r) for r in current(spark, folder, ["k"], schema).collect()] == [(1, 7)]
