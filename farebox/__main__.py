@@ -18,10 +18,10 @@ import argparse
 import inspect
 import sys
 
-from farebox.plans import demand, flows, maps, models, payments, routes, travel, trips
+from farebox.plans import demand, flows, maps, models, payments, planning, routes, travel, trips
 from farebox.streaming import jobs as streaming
 
-_MODULES = [flows, routes, demand, travel, payments, trips, maps, models, streaming]
+_MODULES = [flows, routes, demand, travel, payments, trips, maps, models, planning, streaming]
 
 
 def available_jobs() -> dict:
