@@ -44,19 +44,23 @@ def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: s
     return reader.format(fmt).load(f"{folder.rstrip('/')}/{pattern}")
 
 
-def start_keyed(aggregated: DataFrame, folder: str, name: str | None = None, available_now: bool = True) -> StreamingQuery:
+def start_keyed(aggregated: DataFrame, folder: str, name: str | None = None, available_now: bool = True,
+                keys: Sequence[str] = (), snapshot_every: int = 50) -> StreamingQuery:
     """Start writing an aggregation's updates to the change log under ``folder``.
 
     ``folder/checkpoint`` holds progress and state; ``folder/changes`` the
     change log. With ``available_now`` the query processes what has arrived,
-    in as many micro-batches as the source allows, then stops.
+    in as many micro-batches as the source allows, then stops. Given the
+    result's ``keys``, every ``snapshot_every``-th batch also takes a snapshot.
     """
-    changes = f"{folder}/changes"
+    changes, schema = f"{folder}/changes", aggregated.schema
 
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(
             BATCH_COL
         ).parquet(changes)
+        if keys and (batch_id + 1) % snapshot_every == 0:
+            snapshot(batch.sparkSession, folder, keys, schema)
 
     writer = aggregated.writeStream.outputMode("update").option("checkpointLocation", f"{folder}/checkpoint")
     writer = writer.foreachBatch(append)

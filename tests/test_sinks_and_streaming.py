@@ -222,3 +222,18 @@ def test_half_written_snapshot_is_ignored(spark, tmp_path):
     assert [tuple(r) for r in current(spark, folder, ["k"], schema).collect()] == [(1, 7)]
     assert snapshot(spark, folder, ["k"], schema) == 1
     assert [tuple(r) for r in current(spark, folder, ["k"], schema).collect()] == [(1, 7)]
+
+
+def test_stream_takes_snapshots_while_it_runs(spark, tmp_path, sf001):
+    from farebox.streaming.store import batches_since_snapshot
+
+    table = read_trip_table(spark, f"{sf001}/yellow_trips.parquet")
+    src, folder, keys = tmp_path / "arriving", str(tmp_path / "result"), ["hour", "location_id"]
+    for i, piece in enumerate(table.randomSplit([1.0] * 3, seed=4)):
+        piece.coalesce(1).write.parquet(str(src / f"p{i}"))
+    rows = conform_trips(spark.readStream.schema(TRIP_TABLE_SCHEMA).option("recursiveFileLookup", True)
+                         .option("maxFilesPerTrigger", 1).parquet(str(src)))
+    updates = jobs.zone_flow_by_hour_updates(rows)
+    start_keyed(updates, folder, keys=keys, snapshot_every=2).awaitTermination()
+    assert batches_since_snapshot(spark, folder) == 1  # the third batch
+    assert canon(current(spark, folder, keys, updates.schema).collect()) == canon(demand.zone_flow_by_hour(conform_trips(table)).collect())
