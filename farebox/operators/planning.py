@@ -1,7 +1,9 @@
-"""Figures for planning a fleet: demand by date, usual fares, cabs under way, unusual days."""
+"""Figures for planning a fleet: demand by date, usual fares, cabs under way, unusual days, demand ahead."""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,3 +89,39 @@ def unusual_days(t: DataFrame, year: int = 2018, width: float = 1.96) -> DataFra
         "zone_id", "date", F.dayofweek("date").alias("weekday"), F.coalesce(F.try_element_at("n", F.col("date")), F.lit(0)).alias("n_trips")
     ).withColumns({"mean_trips": F.avg("n_trips").over(same), "sd_trips": F.stddev_samp("n_trips").over(same)}).where(
         F.abs(F.col("n_trips") - F.col("mean_trips")) > width * F.col("sd_trips"))
+
+
+def demand_forecast(t: DataFrame, first: date, start: date, end: date, half_life: int = 182, prior_weeks: float = 8.0) -> DataFrame:
+    """Pickups per zone for every hour of ``start`` to ``end``, with a ``prediction`` from ``first`` to the day before ``start``.
+
+    A zone's usual pickups at an hour of the week are an average over the history in
+    which a day counts half as much as one ``half_life`` days later. Quiet zones have
+    few pickups to average, so ``prior_weeks`` weeks of what the zone would have if it
+    followed the whole city's week are added. Hours without pickups count as 0.
+    """
+    counts = (
+        t.where("pu_zone < 264 AND pickup_ts IS NOT NULL")
+        .groupBy(F.col("pu_zone").alias("zone_id"), F.to_date("pickup_ts").alias("date"), F.hour("pickup_ts").alias("hour"))
+        .agg(F.count("*").alias("n")).where(F.col("date").between(F.lit(first), F.lit(end)))
+    )
+    days = t.sparkSession.range(1).select(F.explode(F.sequence(F.lit(first), F.date_sub(F.lit(start), 1))).alias("date")).select(
+        "date", F.dayofweek("date").alias("weekday"), F.pow(F.lit(0.5), F.datediff(F.lit(start), "date") / half_life).alias("weight"))
+    # How much history each weekday has, days without any trip included.
+    weeks = days.groupBy("weekday").agg(F.sum("weight").alias("weeks"))
+    usual = (
+        counts.join(days, "date")
+        .groupBy("zone_id", "weekday", "hour").agg(F.sum(F.col("n") * F.col("weight")).alias("n"))
+    )
+    city = usual.groupBy("weekday", "hour").agg(F.sum("n").alias("city_n"))
+    zones = usual.groupBy("zone_id").agg(F.sum("n").alias("zone_n"))
+    share = F.col("zone_n") / F.sum("zone_n").over(Window.partitionBy())  # a row per zone
+    # Every zone gets every hour of the period: a few hundred zones by the period's hours.
+    grid = zones.select("zone_id", share.alias("share")).withColumn("date", F.explode(F.sequence(F.lit(start), F.lit(end)))).select(
+        "*", F.dayofweek("date").alias("weekday"), F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    expected = F.col("share") * F.coalesce("city_n", F.lit(0.0)) / F.col("weeks")
+    return (
+        grid.join(weeks, "weekday").join(city, ["weekday", "hour"], "left").join(usual, ["zone_id", "weekday", "hour"], "left")
+        .withColumn("prediction", (F.coalesce("n", F.lit(0.0)) + prior_weeks * expected) / (F.col("weeks") + prior_weeks)).drop("n")
+        .join(counts, ["zone_id", "date", "hour"], "left")
+        .select("zone_id", "date", "hour", F.coalesce("n", F.lit(0)).alias("n_trips"), "prediction")
+    )

@@ -1,20 +1,30 @@
-"""Fleet planning jobs: demand by date, fare guide, cabs under way, unusual days."""
+"""Fleet planning jobs: demand by date, fare guide, cabs under way, unusual days, demand ahead."""
 
 from __future__ import annotations
 
+import logging
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from farebox.operators import planning
+from farebox.operators.models import rmse
 from farebox.plans.common import complete_trips, table_path, trips
-from farebox.sources.workspace import output_folder
+from farebox.sources.workspace import output_folder, shared_dir
 
 HISTORY_FILE = "trip_history.parquet"
+log = logging.getLogger(__name__)
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups of several years: stamp and zone."""
+    history = spark.read.schema("tpep_pickup_datetime timestamp_ntz, pulocationid int").parquet(table_path(data_dir, HISTORY_FILE))
+    return history.withColumnsRenamed({"tpep_pickup_datetime": "pickup_ts", "pulocationid": "pu_zone"})
 
 
 def demand_dataset_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickups of several years per zone and real date; training and test rows are written as headed CSV."""
-    history = spark.read.schema("tpep_pickup_datetime timestamp_ntz, pulocationid int").parquet(table_path(data_dir, HISTORY_FILE))
-    demand = planning.demand_by_date(history.withColumnsRenamed({"tpep_pickup_datetime": "pickup_ts", "pulocationid": "pu_zone"}))
+    demand = planning.demand_by_date(_history(spark, data_dir))
     folder = output_folder(spark, "demand_dataset_by_date")
     demand.write.partitionBy("split").csv(folder, header=True)
     return spark.read.schema(demand.schema).csv(folder, header=True).select(demand.columns)
@@ -33,3 +43,13 @@ def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
 def unusual_demand_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days of 2018 on which a zone's pickups left their usual range for the weekday."""
     return planning.unusual_days(complete_trips(spark, data_dir))
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly pickups of every zone expected for 4 to 31 December 2017, beside what came; logs the forecast's error."""
+    shared_dir(spark)
+    period = {"first": date(2014, 1, 1), "start": date(2017, 12, 4), "end": date(2017, 12, 31)}
+    forecast = planning.demand_forecast(_history(spark, data_dir), **period).checkpoint()  # 672 rows per zone
+    if not forecast.isEmpty():
+        log.info("zone demand forecast RMSE %.4f", rmse(forecast, "n_trips"))
+    return forecast

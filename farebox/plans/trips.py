@@ -30,7 +30,9 @@ from farebox.plans.common import (
     table_path,
     trips,
 )
+from farebox.sources.catalog import load_trips
 from farebox.sources.tables import TRIP_TABLE_SCHEMA, query_trips, read_trip_extract
+from farebox.sources.workspace import output_folder
 
 SOURCE_COLUMNS = [f.name for f in TRIP_TABLE_SCHEMA.fields]
 
@@ -45,6 +47,12 @@ def conform_trip_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_extract(read_trip_extract(spark, table_path(data_dir, EXTRACT_FILE)), signed_ids=True)
 
 
+def load_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the extract into the catalog table ``trip_records``; rows without a pickup time go to ``trip_records_rejected``."""
+    extract = read_trip_extract(spark, table_path(data_dir, EXTRACT_FILE))
+    return load_trips(extract, "trip_records", "trip_records_rejected", output_folder(spark, "load_trip_table"))
+
+
 def complete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips with every field present and no NaN, under the source names."""
     return drop_incomplete(raw_trips(spark, data_dir))
@@ -206,6 +214,11 @@ SELECT tpep_pickup_datetime AS pickup_ts, pulocationid AS pu_zone, payment_type,
 FROM yellow_trips
 """
 
+# Parsed extract rows that have a pickup time, with its date.
+LOAD_TRIP_TABLE_SQL = f"""
+SELECT *, CAST(pickup_ts AS DATE) AS pickup_date FROM ({CONFORM_TRIP_EXTRACT_SQL}) WHERE pickup_ts IS NOT NULL
+"""
+
 # Both ends of every trip.
 TRIP_ENDS_SQL = """
 SELECT 'pickup' AS side, pulocationid AS zone_id, tpep_pickup_datetime AS ts FROM yellow_trips

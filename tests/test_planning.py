@@ -1,6 +1,10 @@
 """Fleet planning figures on small hand-made trips."""
 
+from datetime import date
+
 from farebox.operators import clustering, planning
+from farebox.sources.catalog import load_trips
+from farebox.sources.tables import TRIP_EXTRACT_SCHEMA
 
 
 def _trips(spark, *rows):
@@ -40,3 +44,28 @@ def test_no_price_cluster_is_empty(spark):
     zones = spark.createDataFrame(list(enumerate(prices)), "zone_id int, avg_total double")
     got = {r.avg_total: r.cluster for r in clustering.cluster_zones(zones).collect()}
     assert got == {10.0: 0, 11.0: 1, 12.0: 2, 13.0: 3, 14.0: 4, 60.0: 5}
+
+
+def test_demand_forecast_covers_quiet_hours_and_ignores_the_period(spark):
+    past = [(f"2017-01-{d:02} 08:05:00", f"2017-01-{d:02} 08:15:00", 4, 5, 1.0, 5.0) for d in range(2, 30)]
+    ahead = [("2017-01-30 08:05:00", "2017-01-30 08:15:00", 4, 5, 1.0, 5.0)] * 9 + [("2017-01-30 08:05:00", "2017-01-30 08:15:00", 7, 5, 1.0, 5.0)]
+    period = date(2017, 1, 2), date(2017, 1, 30), date(2017, 1, 31)
+    got, without = ({(r.zone_id, r.date.day, r.hour): (r.n_trips, r.prediction) for r in planning.demand_forecast(t, *period).collect()}
+                    for t in (_trips(spark, *past, *ahead), _trips(spark, *past)))
+    assert set(got) == {(4, d, h) for d in (30, 31) for h in range(24)}
+    assert got[4, 30, 8][0] == 9 and got[4, 31, 8][0] == 0 and got[4, 31, 9] == (0, 0)
+    assert abs(got[4, 30, 8][1] - 1) < 1e-9  # one pickup every day at that hour
+    assert {k: p for k, (_, p) in got.items()} == {k: p for k, (_, p) in without.items()}
+
+
+def test_a_load_adds_each_extract_once(spark, tmp_path):
+    # Rows made up for this test: a repeated trip, a header line among the rows, and a malformed zone.
+    names = TRIP_EXTRACT_SCHEMA.names
+    good = {"tpeppickupdatetime": "2018-01-02 03:04:05 UTC", "pulocationid": " 7 "}
+    rows = [good, good, dict(zip(names, names, strict=True)), good | {"pulocationid": "x"}]
+    extract = spark.createDataFrame([tuple(r.get(c) for c in names) for r in rows], TRIP_EXTRACT_SCHEMA)
+    for _ in range(2):
+        loaded = load_trips(extract, "loaded_twice", "loaded_twice_rejected", str(tmp_path / "tables"))
+        assert sorted((str(r.pickup_date), r.pu_zone or 0) for r in loaded.collect()) == [("2018-01-02", 0), ("2018-01-02", 7), ("2018-01-02", 7)]
+        assert spark.table("loaded_twice").count() == 3
+        assert [r.tpeppickupdatetime for r in spark.table("loaded_twice_rejected").collect()] == ["tpeppickupdatetime"]

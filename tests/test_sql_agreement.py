@@ -57,6 +57,7 @@ PAIRS = [
     (payments.coarse_tip_ratio_histogram, payments.COARSE_TIP_RATIO_HISTOGRAM_SQL),
     (trips.conform_trip_table, trips.CONFORM_TRIP_TABLE_SQL),
     (trips.conform_trip_extract, trips.CONFORM_TRIP_EXTRACT_SQL),
+    (trips.load_trip_table, trips.LOAD_TRIP_TABLE_SQL),
     (trips.complete_trips, trips.COMPLETE_TRIPS_ONLY_SQL),
     (trips.valid_payment_trips, trips.VALID_PAYMENT_TRIPS_ONLY_SQL),
     (trips.known_zone_trips, trips.KNOWN_ZONE_TRIPS_SQL),
