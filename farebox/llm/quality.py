@@ -173,10 +173,10 @@ def judge(measured: DataFrame, model: dict) -> DataFrame:
 
 def good_documents(docs: DataFrame) -> DataFrame:
     """The documents that are kept, with their own columns."""
-    measured = measure(docs.select("text"))
     own = [F.col(f"_doc.`{c}`").alias(c) for c in docs.columns]
-    whole = measure(docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc")))
-    return judge(whole, fit(measured)).where("kept").select(*own)
+    # Measuring costs far more than writing: the measured documents are kept for the second reading.
+    whole = materialise(measure(docs.select("text", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_doc"))).drop("text"))
+    return judge(whole, fit(whole)).where("kept").select(*own)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
