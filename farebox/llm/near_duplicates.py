@@ -159,8 +159,8 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int =
     frequent = texts.where(F.col("n") > signed.count() / 1000).select("same", "text_id")
     looked_up = signed.join(F.broadcast(frequent), "same", "left")
     members = materialise(
-        looked_up.where("text_id IS NOT NULL").select("doc_id", "text_id", "nodes").unionByName(
-            looked_up.where("text_id IS NULL").drop("text_id").join(texts, "same").select("doc_id", "text_id", "nodes"))
+        looked_up.where("text_id IS NOT NULL").select("doc_id", "text_id", "nodes", F.lit(True).alias("frequent")).unionByName(
+            looked_up.where("text_id IS NULL").drop("text_id").join(texts, "same").select("doc_id", "text_id", "nodes", F.lit(False).alias("frequent")))
     )
 
     # Nodes with at least two different texts, cut into blocks; each text goes to all pairs that its block is in.
@@ -216,7 +216,11 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int =
     )
     groups = join_up(found.select("text_id", "group_id"))
     links = found.groupBy("text_id").agg(F.sum("links").alias("n_links"))
-    linked = members.select("doc_id", "text_id").join(groups.join(links, "text_id"), "text_id", "left").select(
+    verdicts = groups.join(links, "text_id")
+    of_frequent = F.broadcast(verdicts.join(F.broadcast(frequent.select("text_id")), "text_id", "left_semi"))
+    members = members.drop("nodes")
+    linked = members.where("frequent").join(of_frequent, "text_id", "left").unionByName(
+        members.where("NOT frequent").join(verdicts, "text_id", "left")).select(
         "doc_id", "text_id", F.coalesce("group_id", "text_id").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
     alone = docs.where(F.col("doc_id").isNull() | F.col("text").isNull()).select(
         "doc_id", F.col("doc_id").alias("text_id"), F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
