@@ -9,9 +9,12 @@ The most frequent words have a class each, all others share classes by their las
 two bytes. ``P(word | class)`` comes from word counts over the whole training part.
 ``P(class | history)`` is a softmax over hashed features of the preceding tokens:
 the previous word, runs of one to three previous classes, and runs that skip the
-nearest one. Its weights are trained by gradient steps in parallel on shards of a
-bounded sample and averaged after each round. Texts are scored in batches, by
-adding up the weight rows of the features that are present.
+nearest one. Its weights are trained on every training text: the texts are dealt
+into shards, each shard takes gradient steps from the same start, and the weight
+changes are averaged by feature row, counting each shard by how often it met the row.
+What only a few texts contain is so learnt in full from the shards that hold them.
+Weight rows and shards grow with the number of tokens. Texts are scored in batches,
+by adding up the weight rows of the features that are present.
 
 Word counts never pass through the driver. Words that make up at least 1 in
 ``FREQUENT`` of all tokens, so at most ``FREQUENT`` words, are broadcast. The other
@@ -25,6 +28,7 @@ every token is unknown.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from math import ceil, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +54,10 @@ FREQUENT = 200_000
 OWN_CLASS = 32  # most frequent tokens with a class of their own
 ENDINGS = 32  # classes for all other words
 CLASSES = OWN_CLASS + ENDINGS
-ROWS = 1 << 14  # weight rows that features are hashed to
-SAMPLE_TOKENS = 1_000_000  # training tokens of the class model
-SHARDS = 8
-ROUNDS = 2
+LEAST_ROWS = 1 << 14  # weight rows that features are hashed to, at least
+ROWS_PER_ROOT = 8  # weight rows per square root of the training tokens; vocabularies grow about like that
+TOKENS_PER_ROW = 64  # tokens of a shard per weight row, so that changes take less room than texts
+BATCH = 4096  # tokens of a gradient step
 RATE = 0.3
 END = np.uint64(1)  # the end mark's hash
 LOWER = np.where((np.arange(256) >= 65) & (np.arange(256) <= 90), np.arange(256) + 32, np.arange(256)).astype(np.uint8)
@@ -77,6 +81,21 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return place, table[place] == keys
 
 
+def _run_sums(values: np.ndarray, order: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Sums of ``values[order]`` over runs, which come longest first.
+
+    Adds the runs' first rows, then their second rows and so on; what is left of long runs is added run by run.
+    """
+    together = 16
+    out = values.take(order[starts], 0, mode="clip")
+    for k in range(1, together):
+        n = np.searchsorted(-lengths, -k)
+        out[:n] += values.take(order[starts[:n] + k], 0, mode="clip")
+    for k in range(np.searchsorted(-lengths, -together)):
+        out[k] += values.take(order[starts[k] + together : starts[k] + lengths[k]], 0, mode="clip").sum(0)
+    return out
+
+
 def _message(parts: list[tuple[int, bytes]], kind: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()), pa.array([p for _, p in parts], pa.binary()),
                                        pa.array([kind] * len(parts), pa.int32())], ["bucket", "payload", "kind"])
@@ -145,7 +164,7 @@ class ClassModel:
         mass[OWN_CLASS:] = words + 0.1 * types + 0.1 * self.unknown
         self.mass = np.log10(mass)
         self.log_total = np.log10(self.n + 0.1 * (self.v + 1))
-        self.weights = np.zeros((ROWS, CLASSES), np.float32)
+        self.weights = np.zeros((max(LEAST_ROWS, int(ROWS_PER_ROOT * sqrt(self.n))), CLASSES), np.float32)
         self.weights[0] = np.log(mass / mass.sum())
 
     @classmethod
@@ -161,7 +180,7 @@ class ClassModel:
         return np.where(known & (own >= 0), own, OWN_CLASS + ending)
 
     def features(self, hashed: np.ndarray, kind: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Weight rows of each token's history (tokens x features); row 0 is always on."""
+        """Weight rows of each token's history (features x tokens); row 0 is always on."""
         place = np.arange(len(hashed)) - np.repeat(at[:-1], np.diff(at))
 
         def back(x: np.ndarray, k: int) -> np.ndarray:
@@ -169,54 +188,78 @@ class ClassModel:
 
         one, two, three = (back(kind, k) for k in (1, 2, 3))
         runs = [back(hashed, 1), one, one * 97 + two, (one * 97 + two) * 97 + three, two, two * 97 + three]
-        rows = [mixed(r * np.uint64(8) + np.uint64(k)) % np.uint64(ROWS - 1) + np.uint64(1) for k, r in enumerate(runs)]
-        return np.stack([np.zeros(len(hashed), np.int64), *[r.astype(np.int64) for r in rows]], axis=1)
+        others = np.uint64(len(self.weights) - 1)
+        rows = [mixed(r * np.uint64(8) + np.uint64(k)) % others + np.uint64(1) for k, r in enumerate(runs)]
+        return np.stack([np.zeros(len(hashed), np.int64), *[r.astype(np.int64) for r in rows]])
 
     def log_odds(self, rows: np.ndarray) -> np.ndarray:
         """Log probability of each class (tokens x classes)."""
-        total = self.weights[rows[:, 0]]
-        for k in range(1, rows.shape[1]):
-            total += self.weights[rows[:, k]]
+        total = self.weights.take(rows[0], 0, mode="clip")
+        for row in rows[1:]:
+            total += self.weights.take(row, 0, mode="clip")
         total -= total.max(1, keepdims=True)
-        return total - np.log(np.exp(total).sum(1, keepdims=True))
+        total -= np.log(np.exp(total).sum(1, keepdims=True))
+        return total
 
-    def step(self, rows: np.ndarray, kind: np.ndarray, squares: np.ndarray) -> None:
-        """One gradient step on a batch; ``squares`` damps the weights that have moved most."""
-        error = -np.exp(self.log_odds(rows))
+    def step(self, rows: np.ndarray, kind: np.ndarray, squares: np.ndarray, met: np.ndarray) -> None:
+        """One gradient step on a batch; ``squares`` damps the rows that have moved most, ``met`` counts their tokens."""
+        error = self.log_odds(rows)
+        np.negative(np.exp(error, out=error), out=error)
         error[np.arange(len(kind)), kind] += 1
-        flat = rows.ravel()
-        order = np.argsort(flat, kind="stable")
-        cuts = np.flatnonzero(np.diff(flat[order], prepend=-1))
-        slope = np.add.reduceat(error[order // rows.shape[1]], cuts)
-        touched = flat[order][cuts]
-        squares[touched] += slope**2
-        self.weights[touched] += RATE * slope / np.sqrt(squares[touched])
+        # Row and token in one number: sorting these is much faster than an argsort.
+        token = np.arange(len(kind))
+        keys = np.sort((rows << 32 | token).ravel())
+        row, token = keys >> 32, keys & 0xFFFFFFFF
+        starts = np.flatnonzero(np.diff(row, prepend=-1))
+        lengths = np.diff(starts, append=len(row))
+        longest = np.argsort(-lengths, kind="stable")
+        starts, lengths = starts[longest], lengths[longest]
+        slope, touched = _run_sums(error, token, starts, lengths), row[starts]
+        met[touched] += lengths
+        squares[touched] += np.einsum("ij,ij->i", slope, slope) / 8
+        slope *= (RATE / np.sqrt(squares[touched]))[:, None]
+        self.weights[touched] += slope
 
     def train(self, docs: DataFrame) -> None:
-        """Fit the class weights on a sample of the documents, chosen by a hash of the id."""
-        share = int(min(1.0, SAMPLE_TOKENS / max(self.n, 1)) * (1 << 30))
-        sample = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) < share)
-        sample = materialise(sample.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(SHARDS)).cast("int")).select("doc_id", "text", "shard"))
-        for _ in range(ROUNDS):
-            fitted = sample.repartition(SHARDS, "shard").groupBy("shard").applyInArrow(self._fitting(docs.sparkSession), "weights binary").toArrow()["weights"]
-            if len(fitted):
-                self.weights = np.mean([np.frombuffer(w.as_py(), np.float32).reshape(ROWS, CLASSES) for w in fitted], axis=0)
-
-    def _fitting(self, spark: SparkSession) -> Callable[[pa.Table], pa.Table]:
-        """One pass of gradient steps over a shard, from the current weights."""
+        """Fit the class weights on all documents."""
+        shards = max(1, ceil(self.n / (TOKENS_PER_ROW * len(self.weights))))
+        buckets = shuffle_partitions(docs.sparkSession)
+
+        def average(group: pa.Table) -> pa.Table:
+            row, met, change = unpack(group["payload"].to_pylist(), (np.uint32, 1), (np.float32, 1), (np.float16, CLASSES))
+            order = np.argsort(row, kind="stable")
+            row, met, change = row[order], met[order].astype(float), change[order]
+            starts = np.flatnonzero(np.diff(row.astype(np.int64), prepend=-1))
+            mean = np.add.reduceat(change * met[:, None], starts) / np.add.reduceat(met, starts)[:, None]
+            return pa.table({"payload": pa.array([pack(row[starts], mean.astype(np.float32))], pa.binary())})
+
+        # One partition is one shard; sorted, so that the result doesn't depend on the order of arrival.
+        dealt_texts = docs.select("doc_id", "text").repartition(shards, "doc_id").sortWithinPartitions("doc_id", "text")
+        changes = dealt_texts.mapInArrow(self._fitting(docs.sparkSession, buckets), "bucket int, payload binary")
+        for payload in changes.groupBy("bucket").applyInArrow(average, "payload binary").toArrow()["payload"].to_pylist():
+            row, change = unpack([payload], (np.uint32, 1), (np.float32, CLASSES))
+            self.weights[row] += change
+
+    def _fitting(self, spark: SparkSession, buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        """One pass of gradient steps over a shard; gives the changed weight rows and how many tokens met them."""
         state = spark.sparkContext.broadcast(vars(self))
 
-        def fit(group: pa.Table) -> pa.Table:
-            model = ClassModel.restored(dict(state.value))
-            model.weights = model.weights.copy()
-            squares = np.ones_like(model.weights)
-            for b in slices(iter(group.sort_by("doc_id").combine_chunks().to_batches()), "text", 1_000_000):
+        def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            model = ClassModel.restored(state.value)
+            before, model.weights = model.weights, model.weights.copy()
+            squares, met = np.ones(len(before), np.float32), np.zeros(len(before), np.float32)
+            for b in slices(batches, "text", 1_000_000):
                 hashed, ending, at = tokens(b.column("text"))
                 kind = model.classes(hashed, ending)
                 rows = model.features(hashed, kind, at)
-                for k in range(0, len(kind), 2048):
-                    model.step(rows[k : k + 2048], kind[k : k + 2048], squares)
-            return pa.table({"weights": pa.array([model.weights.tobytes()], pa.binary())})
+                for k in range(0, len(kind), BATCH):
+                    model.step(rows[:, k : k + BATCH], kind[k : k + BATCH], squares, met)
+            touched = np.flatnonzero(met)
+            parts = [(k, touched[r]) for k, r in dealt(touched.astype(np.uint64), buckets)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in parts], pa.int32()),
+                 pa.array([pack(r.astype(np.uint32), met[r], (model.weights[r] - before[r]).astype(np.float16)) for _, r in parts], pa.binary())],
+                ["bucket", "payload"])
 
         return fit
 
@@ -245,7 +288,7 @@ def score(docs: DataFrame, in_training) -> DataFrame:
             gain = np.empty(len(kind))
             for k in range(0, len(kind), 8192):
                 part = kind[k : k + 8192]
-                gain[k : k + 8192] = model.log_odds(rows[k : k + 8192])[np.arange(len(part)), part]
+                gain[k : k + 8192] = model.log_odds(rows[:, k : k + 8192])[np.arange(len(part)), part]
             gain = gain / np.log(10) - model.mass[kind] + model.log_total
             place, known = _find(model.frequent, hashed)
             base = np.zeros(len(kind))

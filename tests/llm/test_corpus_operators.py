@@ -121,6 +121,14 @@ def test_base_score_equals_word_counts(docs, rows):
         assert math.isfinite(got[i].score) and got[i].score < 0
 
 
+def test_rare_kinds_of_text_are_learnt_from_a_large_table(spark):
+    # Made up: four million tokens of one kind, and twenty texts that each repeat two words of their own.
+    common = spark.range(400).select(F.col("id").alias("doc_id"), F.expr("repeat('one two three four five six seven eight ', 1250)").alias("text"))
+    rare = spark.range(400, 420).select(F.col("id").alias("doc_id"), F.expr("repeat(concat('left', id, ' right', id, ' '), 500)").alias("text"))
+    got = language_model.score(common.unionByName(rare), F.lit(True)).where("doc_id >= 400")
+    assert got.agg(F.min((F.col("score") - F.col("base_score")) / F.col("n_tokens"))).first()[0] > 0.5
+
+
 def test_token_counts_equal_the_tokenizer(docs, rows):
     from tokenizers import Tokenizer
 
