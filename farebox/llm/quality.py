@@ -28,6 +28,7 @@ from farebox.llm.common import WORD, materialise, read_documents
 MIN_WORDS = 20
 MAX_REPEATED = 30
 WINDOW = 8  # words in a passage that counts as repeated
+LONG = 1000  # words from which a text's vocabulary is expected to grow more slowly than the text
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_lines",
             "n_distinct_words")
@@ -96,6 +97,14 @@ def _below(value: Column, good: float, bad: float) -> Column:
     return F.when(value <= good, 1).when(value > bad, -1).otherwise(0)
 
 
+def _room_for_words() -> Column:
+    """What distinct words are measured against: all words, and beyond ``LONG`` words a bound that grows with their root.
+
+    Long texts repeat words by nature; their vocabulary grows about like the square root of their length.
+    """
+    return F.greatest(F.least(F.col("n_words"), F.sqrt(LONG * F.col("n_words"))), F.lit(1))
+
+
 def base_failed() -> Column:
     """Whether a text misses one of the hard limits."""
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED * F.col("n_words"))
@@ -109,8 +118,7 @@ def votes() -> dict[str, Column]:
         "few_capitals": _below(_share("n_capitals", "word_chars"), 0.1, 0.3),
         "new_passages": _below(_share("n_repeat_words", "n_words"), 0.25, 0.4),
         "new_lines": _below(_share("n_dup_lines", "n_lines"), 0.25, 0.4),
-        # Long texts repeat words by nature, so this rule only judges short ones.
-        "varied_words": F.when(F.col("n_words") > 1000, 0).otherwise(-_below(_share("n_distinct_words", "n_words"), 0.2, 0.35)),
+        "varied_words": -_below(F.col("n_distinct_words") / _room_for_words(), 0.2, 0.35),
         "word_length": F.when(length.between(3, 10), 1).when(length.between(2, 15), 0).otherwise(-1),
     }
 

@@ -173,6 +173,17 @@ def test_symbol_junk_goes_and_clean_text_stays(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(300))
 
 
+def test_few_different_words_are_seen_in_texts_of_every_length(spark):
+    # Made up: clean texts use words as often as their rank suggests, junk draws from thirty words in random order.
+    rnd = random.Random(4)
+    lengths = (1000, 1001, 3000, 20_000)
+    clean = [(1, " ".join(f"word{int(20_000 ** rnd.random())}" for _ in range(n))) for n in lengths]
+    junk = [(-1, " ".join(f"word{rnd.randint(1, 30)}" for _ in range(n))) for n in lengths]
+    measured = quality.measure(spark.createDataFrame(clean + junk, "expected int, text string"))
+    got = measured.select("expected", quality.votes()["varied_words"].alias("vote")).collect()
+    assert len(got) == 8 and all(r.vote == r.expected for r in got)
+
+
 def test_mix_meets_its_targets(docs, rows):
     got = mixing.mix(docs).select("source", "size", "source_size", "target", "taken").collect()
     assert len(got) == len(rows)
