@@ -1,10 +1,9 @@
-"""Near-duplicate texts: an n-gram Jaccard join with a MinHash LSH forest.
+"""Near-duplicate texts: an n-gram Jaccard join with MinHash bands.
 
 A text is the set of its runs of five words (a shorter text is one run). Its
-MinHash signature is laid out as several prefix trees; texts in the same node of
-any tree are candidates. Matching starts with long prefixes, which few pairs share
-by chance, and the prefix is shortened until a pair right at the similarity
-threshold meets in some tree with at least the target recall.
+MinHash signature is cut into bands of equal length, called trees here; texts that
+agree in a whole band, a node, are candidates. Bands are as long as they can be while
+a pair right at the similarity threshold still meets in one with the target recall.
 
 Candidates are verified exactly, node by node. Large nodes are cut into blocks, and
 each pair of blocks is compared as a matrix product of word-run occurrences, so any
