@@ -37,6 +37,11 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def few(df: DataFrame, most: int = 200_000) -> DataFrame:
+    """``df``, marked for broadcasting if it has at most ``most`` rows; give it computed and with short rows."""
+    return F.broadcast(df) if df.limit(most + 1).count() <= most else df
+
+
 def set_aside(docs: DataFrame, *used: str) -> DataFrame:
     """The columns ``used`` and all others in one struct, so that no name can clash with an operator's own."""
     return docs.select(*used, F.struct(F.lit(0).alias("_none"), *[F.col(f"`{c}`") for c in docs.columns if c not in used]).alias("_rest"))
