@@ -35,17 +35,21 @@ def letter_table() -> np.ndarray:
     return np.array([i if chr(i).isalpha() else 32 for i in range(0x110000)], np.uint32)
 
 
-def hashed_ngrams(texts: list[str | None], letters: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Buckets of the n-grams that start at each character, one array per length, and where each text starts."""
-    padded = [f"  {t.lower()}  " if t else "    " for t in texts]
+def hashed_ngrams(texts: list[str | None], letters: np.ndarray) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
+    """Buckets of the n-grams that start at each character, one array per length, where each text starts, and whether it has a letter.
+
+    Every text follows and precedes as many spaces as an n-gram can reach over, so none sees its neighbours.
+    """
+    margin = " " * (max(LENGTHS) - 1)
+    padded = [f"{margin}{t.lower() if t else ''} " for t in texts]
     starts = np.cumsum([0, *map(len, padded)])
-    points = letters[np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint64)
+    points = letters[np.frombuffer("".join([*padded, margin]).encode("utf-32-le", "surrogatepass"), np.uint32)].astype(np.uint64)
+    lettered = np.add.reduceat(points != 32, starts[:-1]) > 0
     found, mixed = [], np.zeros(len(points), np.uint64)
     for n in LENGTHS:
         mixed = mixed[: len(points) - n + 1] * np.uint64(0x9E3779B97F4A7C15) + points[n - 1 :] + np.uint64(n)
-        buckets = (mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)
-        found.append(np.pad(buckets, (0, n - 1)).astype(np.int64))
-    return found, starts
+        found.append(((mixed * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48))[: starts[-1]].astype(np.int64))
+    return found, starts, lettered
 
 
 def learn(labelled: DataFrame, sample: int = 20_000) -> tuple[list[str], np.ndarray]:
@@ -62,7 +66,7 @@ def learn(labelled: DataFrame, sample: int = 20_000) -> tuple[list[str], np.ndar
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, totals = letter_table(), np.zeros((len(langs), BUCKETS), np.int64)
         for b in slices(batches, "text", 1_000_000):
-            found, starts = hashed_ngrams(b.column("text").to_pylist(), letters)
+            found, starts, _ = hashed_ngrams(b.column("text").to_pylist(), letters)
             lang = np.repeat([langs.index(x) for x in b.column("lang").to_pylist()], np.diff(starts))
             for buckets in found:
                 totals += np.bincount(lang * BUCKETS + buckets, minlength=totals.size).reshape(totals.shape)
@@ -88,18 +92,18 @@ def identify(docs: DataFrame, langs: list[str], logs: np.ndarray) -> DataFrame:
         langs, logs = model.value
         letters = letter_table()
         for b in slices(batches, "text", 1_000_000):
-            found, starts = hashed_ngrams(b.column("text").to_pylist(), letters)
+            found, starts, lettered = hashed_ngrams(b.column("text").to_pylist(), letters)
             total = np.stack([row[-1] + sum(np.add.reduceat(row[g], starts[:-1], dtype=np.float64) for g in found)
                               for row in logs]) if langs else np.zeros((1, b.num_rows))
             best = total.argmax(0)
-            known = b.column("has_letter").to_numpy(zero_copy_only=False) & bool(langs)
+            known = lettered & bool(langs)
             score = np.where(known, 1 / np.exp(total - total.max(0)).sum(0), 0.0)
             named = [langs[k] if ok else "und" for k, ok in zip(best, known, strict=True)]
             yield pa.RecordBatch.from_arrays([*map(b.column, rest), pa.array(named, pa.string()), pa.array(score)],
                                              [*rest, "lang_pred", "score"])
 
     schema = kept.drop("text").withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
-    return kept.withColumn("has_letter", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).mapInArrow(predict, schema)
+    return kept.mapInArrow(predict, schema)
 
 
 def fold(doc_id: Column, folds: int) -> Column:

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import materialise, read_documents, restored, set_aside, word_count
+from farebox.llm.common import few, materialise, read_documents, restored, set_aside, word_count
 
 ROWS_PER_RANGE = 50_000
 
@@ -121,7 +121,7 @@ def take(sized: DataFrame, cut: DataFrame) -> DataFrame:
     )
     return (
         sized.drop("source_size", "target", "taken").alias("d")
-        .join(cut.alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
+        .join(few(cut).alias("c"), F.col("d.source").eqNullSafe(F.col("c.source")))
         .select("d.*", "source_size", "target", (F.col("epochs") * F.col("size") + last).cast("long").alias("taken"))
     )
 

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.workers import ship_package
+from farebox.llm.bloom import IdFilter
 from farebox.llm.common import (
     materialise,
     mixed,
@@ -180,8 +181,9 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int =
             packed = pa.array([np.ascontiguousarray(s.view(np.uint8).reshape(-1, 8)[:, :6]).tobytes() for s in sets], pa.binary())
             yield pa.RecordBatch.from_arrays([b.column("doc_id"), packed], ["text_id", "runs"])
 
-    needed = work.select(F.col("text_id").alias("doc_id")).distinct()
-    sets = given.select("doc_id", "text").join(needed, "doc_id").mapInArrow(runs, "text_id long, runs binary").dropDuplicates(["text_id"])
+    # Most texts are in no work at all. They are sorted out where they are; the join below drops what passes by mistake.
+    needed = IdFilter(work.select("text_id").distinct())
+    sets = given.select("doc_id", "text").where(needed.may_hold("doc_id")).mapInArrow(runs, "text_id long, runs binary").dropDuplicates(["text_id"])
     tasks = 8 * shuffle_partitions(docs.sparkSession)
 
     def compare(group: pa.Table) -> pa.Table:
@@ -228,8 +230,10 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int =
 
 def one_of_each(docs: DataFrame, **options) -> DataFrame:
     """The documents without near duplicates: of each group the one with the smallest id stays."""
-    surplus = near_duplicates(docs, **options).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(surplus, "doc_id", "left_anti")
+    surplus = materialise(near_duplicates(docs, **options).where("doc_id <> class_id").select("doc_id").distinct())
+    # Only documents that may be surplus are shuffled to be looked up; the others stay where they are.
+    doubtful = IdFilter(surplus).may_hold("doc_id")
+    return docs.where(~doubtful).unionByName(docs.where(doubtful).join(surplus, "doc_id", "left_anti"))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -154,6 +154,28 @@ def test_languages_are_told_apart(spark):
     assert got[200].lang_pred == got[201].lang_pred == "und" and got[201].score == 0
 
 
+def test_language_scores_equal_plain_naive_bayes_whatever_the_neighbours(spark):
+    # Made up: short texts, so that every n-gram counts, with and without letters next to each other.
+    rnd = random.Random(6)
+    texts = [(i, " ".join(rnd.choices(["ab", "ba", "c1d", "Éa"] if i % 2 else ["xy", "yb", "a"], k=rnd.randint(1, 4))), "pq"[i % 2]) for i in range(60)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    langs, logs = language_id.learn(docs)
+
+    def grams(text: str) -> list[str]:
+        line = "   " + "".join(c if c.isalpha() else " " for c in text.lower()) + "    "
+        return [line[k : k + n] for n in (1, 2, 3, 4) for k in range(len(line) - 3)]
+
+    counts = {x: Counter(g for _, t, y in texts if y == x for g in grams(t)) for x in "pq"}
+    alone, together = ({r.doc_id: r.score for r in language_id.identify(docs.withColumn("has_letter", F.lit(1)).repartition(n).orderBy(F.desc("doc_id")), langs, logs).collect()}
+                       for n in (1, 20))
+    assert langs == ["p", "q"] and alone == together
+    singles = {i: language_id.identify(docs.where(F.col("doc_id") == i), langs, logs).first().score for i in (0, 7, 31)}
+    assert all(alone[i] == s for i, s in singles.items())
+    for i, t, _ in texts:
+        total = {x: sum(math.log((counts[x][g] + 0.5) / (sum(counts[x].values()) + 0.5 * 2**16)) for g in grams(t)) for x in "pq"}
+        assert math.isclose(alone[i], 1 / (1 + math.exp(-abs(total["p"] - total["q"]))), rel_tol=1e-3)
+
+
 def test_quality_measures_equal_brute_force(docs, rows):
     got = {r.doc_id: r for r in quality.measure(docs).collect()}
     for i, text, *_ in rows:
