@@ -14,7 +14,10 @@ LOAD = "load_id"
 
 def content_id(df: DataFrame) -> str:
     """The same text for the same rows, in whatever order or files they come."""
-    hashed = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(20,0)")
+    # Each cell goes in with its length or a mark for null, so that moving a value to another cell changes the row.
+    texts = [F.col(f"`{c}`").cast("string") for c in df.columns]
+    row = F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts])
+    hashed = F.xxhash64(row).cast("decimal(20,0)")
     n, total = df.agg(F.count("*"), F.coalesce(F.sum(hashed), F.lit(0))).first()
     return f"{n}-{total}"
 

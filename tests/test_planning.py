@@ -3,7 +3,7 @@
 from datetime import date
 
 from farebox.operators import clustering, planning
-from farebox.sources.catalog import load_trips
+from farebox.sources.catalog import content_id, load_trips
 from farebox.sources.tables import TRIP_EXTRACT_SCHEMA
 
 
@@ -69,3 +69,11 @@ def test_a_load_adds_each_extract_once(spark, tmp_path):
         assert sorted((str(r.pickup_date), r.pu_zone or 0) for r in loaded.collect()) == [("2018-01-02", 0), ("2018-01-02", 7), ("2018-01-02", 7)]
         assert spark.table("loaded_twice").count() == 3
         assert [r.tpeppickupdatetime for r in spark.table("loaded_twice_rejected").collect()] == ["tpeppickupdatetime"]
+
+
+def test_extracts_that_differ_in_any_cell_are_different_loads(spark):
+    # Cells made up for this test; each pair of rows holds the same values in other cells.
+    extracts = [[("1", None), (None, "2")], [(None, "1"), ("2", None)], [("12", ""), (None, None)], [("1", "2"), (None, None)], [("", None), ("12", None)]]
+    tables = [spark.createDataFrame(rows, "a string, b string") for rows in extracts]
+    assert len({content_id(t) for t in tables}) == len(extracts)
+    assert content_id(tables[0]) == content_id(tables[0].orderBy("b").repartition(3))
