@@ -1,71 +1,66 @@
-"""Zone price clusters: one-dimensional k-means on MLlib.
+"""Zone price clusters: the best possible division of one-dimensional values into k groups.
 
-The input has one row per zone (a few hundred rows whatever the trip
-volume), so it is cached once and reused by every fit of a sweep. Cluster
-ids are renumbered by ascending centre, so they are stable between runs and
-can be read as price levels.
+In one dimension, k-means clusters are runs of the sorted values, so the division with the
+smallest squared distances can be computed outright instead of approached from
+random starts: the best k clusters up to a value extend the best k - 1 clusters up to an earlier one.
+
+The heavy part, one mean per zone over all trips, is an aggregate. What is divided has one
+row per zone; it is read once, and work grows with the square of the number of different values.
+Clusters are numbered by ascending centre, so they can be read as price levels.
 """
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.evaluation import ClusteringEvaluator
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.models import assemble
-
 
-def _vectors(avg_totals: DataFrame, value: str) -> DataFrame:
-    return assemble([value]).transform(avg_totals.filter(F.col(value).isNotNull()))
+def _values(avg_totals: DataFrame, value: str) -> tuple[np.ndarray, np.ndarray]:
+    """The different values in order, and how many zones have each."""
+    rows = avg_totals.where(F.col(value).isNotNull() & ~F.isnan(value)).groupBy(value).count().collect()
+    ordered = np.array(sorted((float(v), n) for v, n in rows)).reshape(-1, 2)
+    return ordered[:, 0], ordered[:, 1]
 
 
-def fit_kmeans(avg_totals: DataFrame, k: int = 6, seed: int = 1, value: str = "avg_total",
-               max_iter: int = 500, attempts: int = 20) -> KMeansModel:
-    """Fit k-means to convergence (tolerance 0): centres end as the means of their members.
+def price_levels(values: np.ndarray, weights: np.ndarray, most: int) -> list[np.ndarray]:
+    """For 1, 2, ... ``most`` clusters, the index at which each cluster of the sorted different values starts.
 
-    Works on distinct values weighted by their number of zones, so that no two
-    centres start at the same value. With at least ``k`` distinct values no
-    cluster is empty: a fit that leaves one empty is repeated from other values.
+    With fewer values than clusters each value is its own cluster.
     """
-    distinct = avg_totals.filter(F.col(value).isNotNull()).groupBy(value).agg(F.count("*").cast("double").alias("zones"))
-    points = _vectors(distinct.repartition(1).sortWithinPartitions(value), value).cache()
-    try:
-        wanted = min(k, points.count())
-        for attempt in range(attempts):
-            km = KMeans(k=k, seed=seed + attempt, featuresCol="features", predictionCol="raw_cluster", weightCol="zones",
-                        maxIter=max_iter, tol=0.0, initMode="random" if attempt else "k-means||")
-            model = km.fit(points)
-            if sum(size > 0 for size in model.summary.clusterSizes) >= wanted:
-                return model
-    finally:
-        points.unpersist()
-    raise RuntimeError(f"k-means left a cluster empty in {attempts} attempts (k = {k})")
-
-
-def _renumbered(model: KMeansModel) -> tuple[list[float], dict[int, int]]:
-    centres = [float(c[0]) for c in model.clusterCenters()]
-    order = sorted(range(len(centres)), key=lambda i: centres[i])
-    return [centres[i] for i in order], {raw: rank for rank, raw in enumerate(order)}
-
-
-def cluster_zones(avg_totals: DataFrame, k: int = 6, seed: int = 1, value: str = "avg_total") -> DataFrame:
+    n = len(values)
+    if not n:
+        return [np.zeros(0, int)] * most
+    shifted = values - values.mean()
+    w, s, q = (np.append(0.0, np.cumsum(x)) for x in (weights, weights * shifted, weights * shifted**2))
+    a, z = np.arange(n)[:, None], np.arange(1, n + 1)[None, :]
+    # within[a, z - 1]: squared distances of values a to z - 1 from their mean
+    with np.errstate(divide="ignore", invalid="ignore"):
+        within = np.where(z > a, q[z] - q[a] - (s[z] - s[a]) ** 2 / (w[z] - w[a]), np.inf)
+    np.fill_diagonal(within, 0.0)
+    best, begins, out = within[0], [], [np.zeros(1, int)]
+    for _ in range(1, min(most, n)):
+        options = np.append(np.inf, best[:-1])[:, None] + within  # the last cluster starts at a
+        begins.append(options.argmin(0))
+        best = options.min(0)
+        starts, end = [], n - 1
+        for begin in reversed(begins):
+            starts.append(int(begin[end]))
+            end = starts[-1] - 1
+        out.append(np.array([0, *reversed(starts)]))
+    return out + [out[-1]] * (most - len(out))
+
+
+def cluster_zones(avg_totals: DataFrame, k: int = 6, value: str = "avg_total") -> DataFrame:
     """``zone_id, avg_total, cluster``: clusters numbered 0.. by ascending centre.
 
-    Each zone goes to its nearest centre, ties to the lower cluster; in one
-    dimension clusters are contiguous ranges of ``value``.
+    Zones without a value are left out; with fewer different values than ``k``, each is a cluster.
     """
-    model = fit_kmeans(avg_totals, k, seed, value)
-    centres, _ = _renumbered(model)
-    # Nearest centre in ascending order, ties to the lower one: the first centre whose upper
-    # midpoint lies at or above the value.
-    bounds = [(a + b) / 2 for a, b in zip(centres, centres[1:])]
+    values, weights = _values(avg_totals, value)
     cluster = F.lit(0)
-    for b in bounds:
-        cluster = cluster + (F.col(value) > F.lit(b)).cast("int")
-    return avg_totals.filter(F.col(value).isNotNull()).select("zone_id", value, cluster.alias("cluster"))
+    for start in price_levels(values, weights, k)[-1][1:]:
+        cluster = cluster + (F.col(value) >= F.lit(float(values[start]))).cast("int")
+    return avg_totals.where(F.col(value).isNotNull() & ~F.isnan(value)).select("zone_id", value, cluster.alias("cluster"))
 
 
 def cluster_centers(clustered: DataFrame, value: str = "avg_total") -> DataFrame:
@@ -75,27 +70,33 @@ def cluster_centers(clustered: DataFrame, value: str = "avg_total") -> DataFrame
     )
 
 
-def silhouette_sweep(avg_totals: DataFrame, ks=range(2, 10), seed: int = 1, value: str = "avg_total",
-                     parallel: int = 4) -> DataFrame:
-    """Squared-Euclidean silhouette of the clustering for each ``k``: ``k, silhouette``.
+def silhouette(values: np.ndarray, weights: np.ndarray, starts: np.ndarray) -> float:
+    """Mean over all zones of (b - a) / max(a, b), by squared distances.
 
-    The fits are independent, so up to ``parallel`` of them are submitted to
-    Spark at once from driver threads; each keeps its own seed, so the
-    result does not depend on the order they finish in.
+    a is the mean distance to the other zones of the own cluster, b the least mean distance to another
+    cluster. A zone alone in its cluster counts as 0, and so does every zone if there is one cluster only.
     """
-    data = _vectors(avg_totals, value).cache()
-    evaluator = ClusteringEvaluator(featuresCol="features", predictionCol="raw_cluster",
-                                    metricName="silhouette", distanceMeasure="squaredEuclidean")
-
-    def score(k: int) -> tuple[int, float]:
-        return int(k), float(evaluator.evaluate(fit_kmeans(data, k, seed, value).transform(data)))
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            rows = list(pool.map(score, list(ks)))
-    finally:
-        data.unpersist()
+    if len(starts) < 2:
+        return 0.0
+    n, mean, square = (np.add.reduceat(weights * x, starts) for x in (np.ones(len(values)), values, values**2))
+    mean, square = mean / n, square / n
+    spread = np.maximum(square - mean**2, 0.0)
+    apart = (values[:, None] - mean) ** 2 + spread
+    own = np.searchsorted(starts, np.arange(len(values)), "right") - 1
+    rows = np.arange(len(values))
+    a = apart[rows, own] * n[own] / np.maximum(n[own] - 1, 1)
+    apart[rows, own] = np.inf
+    b = apart.min(1)
+    score = np.where(n[own] > 1, (b - a) / np.maximum(np.maximum(a, b), np.finfo(float).tiny), 0.0)
+    return float((weights * score).sum() / weights.sum())
+
+
+def silhouette_sweep(avg_totals: DataFrame, ks=range(2, 10), value: str = "avg_total") -> DataFrame:
+    """Squared-Euclidean silhouette of the clustering for each ``k``: ``k, silhouette``; null without zones."""
+    values, weights = _values(avg_totals, value)
+    levels = price_levels(values, weights, max(ks))
+    rows = [(int(k), silhouette(values, weights, levels[k - 1]) if len(values) else None) for k in ks]
     return avg_totals.sparkSession.createDataFrame(rows, "k int, silhouette double")
 
 
-__all__ = ["cluster_centers", "cluster_zones", "fit_kmeans", "silhouette_sweep"]
+__all__ = ["cluster_centers", "cluster_zones", "price_levels", "silhouette", "silhouette_sweep"]

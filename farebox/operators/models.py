@@ -150,9 +150,11 @@ def mean_baseline_rmse(train: DataFrame, test: DataFrame, label: str) -> float:
     return test.agg(F.sqrt(F.avg(F.pow(F.col(label) - F.lit(mean), 2)))).first()[0]
 
 
-def report_error(name: str, scored: DataFrame, train: DataFrame, test: DataFrame, label: str) -> dict:
-    """Log and return the held-out RMSE next to the mean-predictor baseline."""
-    metrics = {"rmse": rmse(scored, label), "baseline_rmse": mean_baseline_rmse(train, test, label)}
+def report_error(name: str, scored: DataFrame, train: DataFrame, label: str) -> dict:
+    """Log and return the held-out RMSE next to that of always predicting the training mean; nan without rows."""
+    mean = train.agg(F.avg(label)).first()[0]
+    errors = scored.agg(*[F.sqrt(F.avg(F.pow(F.col(label) - p, F.lit(2)))) for p in (F.col("prediction"), F.lit(mean))]).first()
+    metrics = {k: float("nan") if e is None else e for k, e in zip(("rmse", "baseline_rmse"), errors, strict=True)}
     log.info("%s test RMSE %.4f (predicting the training mean: %.4f)", name, metrics["rmse"], metrics["baseline_rmse"])
     return metrics
 
@@ -183,16 +185,18 @@ def linear_summary(model: PipelineModel, train: DataFrame, test: DataFrame, labe
 def save_model(model: PipelineModel, path: str) -> str:
     """Save a fitted pipeline as a new version at ``path``, superseding earlier copies.
 
-    Nothing is deleted; returns the version folder.
+    Nothing is deleted; returns the version folder. Its ``complete`` part is written last, so a save that
+    broke off is never loaded.
     """
     folder = f"{path.rstrip('/')}/{new_version()}"
     model.write().save(folder)
+    SparkSession.active().range(1).coalesce(1).write.csv(f"{folder}/complete")
     return folder
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
-    """Load the newest version saved at ``path`` (or ``path`` itself if it is a saved model)."""
-    folder = latest_version(spark, path, "metadata/*")
+    """Load the newest complete version saved at ``path`` (or ``path`` itself if it is a saved model)."""
+    folder = latest_version(spark, path, "complete/*")
     return PipelineModel.load(folder or path)
 
 

@@ -3,23 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farebox.operators.cleaning import conform_extract, conform_trips, drop_incomplete
+from farebox.operators.cleaning import STANDARD, conform_extract, conform_trips, drop_incomplete
 from farebox.sources.sinks import write_parts, write_report
-from farebox.sources.tables import read_trip_extract, read_trip_table, read_zones
+from farebox.sources.tables import TRIP_TABLE_SCHEMA, read_table, read_trip_extract, read_trip_table, read_zones
 from farebox.sources.workspace import output_folder
 
 TRIPS_FILE = "yellow_trips.parquet"
 EXTRACT_FILE = "trip_extract.parquet"
 ZONES_FILE = "taxi_zones.parquet"
 
+# Session settings that name catalog tables for reports to read instead of files.
+TRIPS_TABLE_KEY = "farebox.trips.table"
+EXTRACT_TABLE_KEY = "farebox.extract.table"
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}"
 
 
 def raw_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed trip table under its source names."""
+    """The typed trip table under its source names: the catalog table named by ``farebox.trips.table``, else the file in ``data_dir``."""
+    table = spark.conf.get(TRIPS_TABLE_KEY, None)
+    if table:
+        return read_table(spark, table).select(TRIP_TABLE_SCHEMA.names)
     return read_trip_table(spark, table_path(data_dir, TRIPS_FILE))
 
 
@@ -34,7 +42,15 @@ def complete_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract(spark: SparkSession, data_dir: str, signed_ids: bool = False) -> DataFrame:
-    """The text extract parsed into standard typed columns (ids as digit strings by default)."""
+    """The text extract parsed into standard typed columns (ids as digit strings by default).
+
+    With ``farebox.extract.table`` set, the loaded extract is read from that catalog table instead.
+    """
+    table = spark.conf.get(EXTRACT_TABLE_KEY, None)
+    if table:
+        loaded = read_table(spark, table).select(STANDARD)
+        signed = [c for c in STANDARD if signed_ids or loaded.schema[c].dataType.typeName() != "integer"]
+        return loaded.select([F.col(c) if c in signed else F.when(F.col(c) >= 0, F.col(c)).alias(c) for c in STANDARD])
     return conform_extract(read_trip_extract(spark, table_path(data_dir, EXTRACT_FILE)), signed_ids=signed_ids)
 
 

@@ -41,7 +41,8 @@ def fare_training_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every qualifying row is exported, the first included. Returns the rows as written.
     """
-    ds = models.fare_dataset(trips(spark, data_dir), 132, 20)
+    shared_dir(spark)
+    ds = models.fare_dataset(trips(spark, data_dir), 132, 20).checkpoint()  # two zones' rows, for two files
     root = output_folder(spark, "fare_training_export")
     cols = ["duration_s", "distance", "fare"]
     written = {s: write_report(ds.filter(F.col("split") == s).select(*cols), f"{root}/{s}") for s in ("train", "test")}
@@ -58,9 +59,10 @@ def fare_feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _fare_splits(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    ds = fare_dataset(spark, data_dir)
-    train = models.compact_for_training(ds.filter(F.col("split") == "train").drop("split"))
-    return train, ds.filter(F.col("split") == "test").drop("split")
+    """Training and test rows of the fare models. The two zones' rows are kept, so that no later step reads the trips."""
+    shared_dir(spark)
+    ds = fare_dataset(spark, data_dir).repartition(models.TRAINING_PARTITIONS).checkpoint()
+    return tuple(ds.filter(F.col("split") == split).drop("split") for split in ("train", "test"))
 
 
 def fare_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def fare_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _fare_splits(spark, data_dir)
     model = models.fit_forest(train, models.FARE_FEATURES, "fare", SEED)
     scored = models.score(model, test).select("duration_s", "distance", "fare", "prediction")
-    models.report_error("fare forest", scored, train, test, "fare")
+    models.report_error("fare forest", scored, train, "fare")
     return scored
 
 
@@ -104,7 +106,8 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly pickup counts of zone 87, split by ISO week; train and test written as headed CSVs."""
-    ds = models.demand_dataset(trips(spark, data_dir), (87,))
+    shared_dir(spark)
+    ds = models.demand_dataset(trips(spark, data_dir), (87,)).checkpoint()  # a few thousand rows, for two files
     root = output_folder(spark, "demand_dataset")
     keys = ["month", "week", "weekday", "hour"]
     written = {s: write_report(ds.filter(F.col("split") == s), f"{root}/{s}", keys) for s in ("train", "test")}
@@ -125,7 +128,7 @@ def demand_forest_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = _demand_splits(spark, data_dir)
     model = models.fit_forest(train, models.DEMAND_FEATURES, "n_trips", SEED)
     scored = models.score(model, test).select("month", "week", "weekday", "hour", "n_trips", "prediction")
-    models.report_error("demand forest", scored, train, test, "n_trips")
+    models.report_error("demand forest", scored, train, "n_trips")
     return scored
 
 
@@ -160,7 +163,7 @@ def demand_mlp_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     if drift not in (None, 0.0):
         raise RuntimeError(f"reloaded network predicts differently (max difference {drift})")
-    models.report_error("demand network", scored, train, test, "n_trips")
+    models.report_error("demand network", scored, train, "n_trips")
     return scored
 
 
@@ -179,11 +182,11 @@ def avg_total_by_pickup_zone(spark: SparkSession, data_dir: str) -> DataFrame:
 def _clustered(spark: SparkSession, data_dir: str) -> DataFrame:
     shared_dir(spark)
     totals = _avg_totals(spark, data_dir).checkpoint()  # one row per zone, so that fitting doesn't scan the trips again
-    return clustering.cluster_zones(totals, k=6, seed=1)
+    return clustering.cluster_zones(totals, k=6)
 
 
 def zone_price_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Six price levels of pickup zones by 1-D k-means, numbered by ascending centre, as a report."""
+    """Six price levels of pickup zones, the best division of their mean prices, numbered by ascending centre, as a report."""
     return publish_report(spark, _clustered(spark, data_dir), "zone_price_clusters", ["zone_id"])
 
 
@@ -195,7 +198,7 @@ def cluster_centers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silhouette_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silhouette of zone price clustering for k from 2 to 9."""
-    return clustering.silhouette_sweep(_avg_totals(spark, data_dir), range(2, 10), seed=1, parallel=8)
+    return clustering.silhouette_sweep(_avg_totals(spark, data_dir), range(2, 10))
 
 
 def zones_with_price_cluster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,13 @@
-"""Loading the text extract into typed catalog tables that reports read by name."""
+"""Trips in catalog tables that reports read by name, and summaries that follow new loads.
+
+Tables are stored by load, so a load can be recognised, repeated without effect, and read
+without touching the others.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,3 +50,30 @@ def load_trips(extract: DataFrame, table: str, quarantine: str, folder: str) ->
     trips = conform_extract(extract.where(stamped)).select(*STANDARD, F.to_date("pickup_ts").alias("pickup_date"))
     # One file per date, or several for a busy one.
     return _add(trips.hint("rebalance", "pickup_date"), table, load, f"{folder}/trips", "pickup_date")
+
+
+def add_trips(trips: DataFrame, table: str, folder: str) -> DataFrame:
+    """Add typed trips to ``table`` as one load, unless it has them already; return them as read from there."""
+    return _add(trips, table, content_id(trips), folder)
+
+
+def loads(spark: SparkSession, table: str) -> set[str]:
+    """The loads that ``table`` holds, from its list of partitions."""
+    if not spark.catalog.tableExists(table):
+        return set()
+    listed = spark.sql("SHOW PARTITIONS IDENTIFIER(:table)", args={"table": table}).collect()
+    return {r.partition.split("/")[0].split("=", 1)[1] for r in listed}
+
+
+def follow(spark: SparkSession, table: str, summary: str, summarise: Callable[[DataFrame], DataFrame], folder: str) -> DataFrame:
+    """Summarise the loads of ``table`` that ``summary`` lacks, and return all parts of the summary.
+
+    ``summarise`` gets the rows of new loads only and must keep loads apart, by ``load_id``. A load is
+    added in one commit, so an update that broke off can be repeated.
+    """
+    new = sorted(loads(spark, table) - loads(spark, summary))
+    if new:
+        parts = summarise(read_table(spark, table).where(F.col(LOAD).isin(new)))
+        writer = parts.write.mode("append").format("parquet").partitionBy(LOAD)
+        (writer if spark.catalog.tableExists(summary) else writer.option("path", folder)).saveAsTable(summary)
+    return read_table(spark, summary)

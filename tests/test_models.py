@@ -96,6 +96,15 @@ def test_network_saves_reloads_and_learns(spark, tmp_path):
     assert _rmse(scored, "y") < 0.5 * float(np.sqrt(np.mean([(r[2] - mean) ** 2 for r in rows])))
 
 
+def test_a_save_that_broke_off_leaves_the_earlier_model_in_use(spark, tmp_path):
+    rows = spark.createDataFrame([(1.0, 2.0), (2.0, 4.0), (3.0, 6.0)], "x double, y double")
+    good, later = (mops.fit_linear(rows.withColumn("y", F.col("y") * k), ["x"], "y", reg=0.0) for k in (1, 5))
+    mops.save_model(good, str(tmp_path / "model"))
+    # What is there when the last stage was never written.
+    later.write().save(str(tmp_path / "model" / mops.new_version()))
+    assert mops.load_model(spark, str(tmp_path / "model")).stages[-1].coefficients[0] == pytest.approx(2.0)
+
+
 def test_zone_price_cluster_laws(spark, sf001):
     zones = models.zone_price_clusters(spark, sf001).collect()
     centres = {r.cluster: (r.center, r.n_zones) for r in models.cluster_centers(spark, sf001).collect()}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import demand, flows, maps, models, payments, routes, travel, trips
+from farebox.plans import demand, flows, maps, models, payments, planning, routes, travel, trips
 from farebox.streaming import jobs as streaming
 from tests.conftest import canon, duck
 
@@ -69,6 +69,8 @@ PAIRS = [
     (trips.parameterised_trip_query, trips.PARAMETERISED_TRIP_QUERY_SQL),
     (trips.trip_extract_quality, trips.TRIP_EXTRACT_QUALITY_SQL),
     (maps.zone_names, maps.ZONE_NAMES_ONLY_SQL),
+    (planning.zone_wait_times, planning.ZONE_WAIT_TIMES_SQL),
+    (planning.shared_ride_potential, planning.SHARED_RIDE_POTENTIAL_SQL),
     (maps.route_layer_hour, maps.ROUTE_LAYER_HOUR_SQL),
     (maps.hotspot_intensity_layer, maps.HOTSPOT_INTENSITY_LAYER_SQL),
     (maps.outbound_routes, maps.OUTBOUND_ROUTES_SQL),
