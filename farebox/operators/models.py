@@ -11,7 +11,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -133,6 +133,38 @@ def fit_linear(train: DataFrame, features: list[str], label: str, max_iter: int
     return Pipeline(stages=[assemble(features), lr]).fit(train)
 
 
+def trip_time_rows(t: DataFrame) -> DataFrame:
+    """What is known of a ride before it starts, as model inputs, for trips with known zones and a distance."""
+    distance = F.greatest(F.col("trip_distance"), F.lit(0.01))
+    return t.withColumns({
+        "hour": F.hour("pickup_ts").cast("double"), "weekday": F.dayofweek("pickup_ts").cast("double"),
+        "from_zone": F.col("pu_zone").cast("double"), "to_zone": F.col("do_zone").cast("double"),
+        "log_distance": F.log(distance), "log_distance_squared": F.pow(F.log(distance), F.lit(2)),
+    })
+
+
+TRIP_TIME_LABELS = ["hour", "weekday", "from_zone", "to_zone"]
+
+
+def fit_trip_time(train: DataFrame, damping: float = 1e-4) -> PipelineModel:
+    """Predict the log of ``duration_s`` from distance, hour, weekday and both zones.
+
+    On the log scale each of these multiplies the time, and the fit follows the usual ride instead of the
+    longest ones. One pass over the training rows.
+    """
+    labels = [f"{c}_is" for c in TRIP_TIME_LABELS]
+    encoder = OneHotEncoder(inputCols=TRIP_TIME_LABELS, outputCols=labels, handleInvalid="keep")
+    lr = LinearRegression(featuresCol="features", labelCol="log_s", predictionCol="log_prediction", regParam=damping, solver="normal")
+    rows = trip_time_rows(train).withColumn("log_s", F.log(F.col("duration_s")))
+    return Pipeline(stages=[encoder, assemble([*labels, "log_distance", "log_distance_squared"]), lr]).fit(rows)
+
+
+def trip_time(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Rows with a ``prediction`` of their duration, to a tenth of a second."""
+    scored = model.transform(trip_time_rows(rows))
+    return scored.select(*[F.col(f"`{c}`") for c in rows.columns], F.round(F.exp("log_prediction"), 1).alias("prediction"))
+
+
 def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Rows with a ``prediction`` column, without the assembled features."""
     return model.transform(rows).drop("features")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.operators import clustering, models
-from farebox.operators.cleaning import known_zones
+from farebox.operators.cleaning import known_zones, plausible_trips
 from farebox.operators.mlp import MLPRegressor
 from farebox.operators.payments import avg_total_by_zone
 from farebox.operators.zones import zone_names, zones_with_cluster
@@ -21,6 +23,7 @@ from farebox.plans.common import (
 from farebox.sources.sinks import write_report
 from farebox.sources.workspace import output_folder, shared_dir
 
+log = logging.getLogger(__name__)
 
 # Fixed seed of every model fit, so results are reproducible.
 SEED = 42
@@ -101,6 +104,29 @@ def fare_linear_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.linear_summary(model, train, test, "fare")
 
 
+# --- trip times ---
+
+
+def trip_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long rides of the held-out weeks take, predicted from start time, zones and distance.
+
+    The fitted model is saved and the saved copy predicts; logs its mean absolute error.
+    """
+    shared_dir(spark)
+    kept = plausible_trips(known_zones(trips(spark, data_dir))).select("pickup_ts", "pu_zone", "do_zone", "trip_distance", "duration_s")
+    held_out = F.weekofyear("pickup_ts") % 4 == 2
+    path = output_folder(spark, "trip_time_model") + "/model"
+    train = kept.where(~held_out)
+    test = kept.where(held_out)
+    if train.isEmpty():
+        return test.withColumn("prediction", F.lit(0.0)).limit(0)
+    models.save_model(models.fit_trip_time(train), path)
+    scored = models.trip_time(models.load_model(spark, path), test).checkpoint()
+    error = scored.agg(F.avg(F.abs(F.col("prediction") - F.col("duration_s")))).first()[0]
+    log.info("trip time mean absolute error %s s", error)
+    return scored
+
+
 # --- hourly demand ---------------------------------------------------------------------------
 
 

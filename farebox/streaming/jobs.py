@@ -18,6 +18,7 @@ from farebox.operators.cleaning import conform_extract, conform_trips, drop_inco
 from farebox.plans.flows import WINDOW_END, WINDOW_START
 from farebox.sources.tables import TRIP_EXTRACT_SCHEMA, TRIP_TABLE_SCHEMA
 from farebox.sources.workspace import output_folder
+from farebox.streaming import closing
 from farebox.streaming.store import file_stream, run_keyed
 
 
@@ -124,3 +125,18 @@ def streaming_hourly_demand_pickup(spark: SparkSession, data_dir: str) -> DataFr
     counts = _run(spark, trip_rows(spark, data_dir), daily_pickup_counts_updates, ["zone_id", "day", "hour"],
                   "streaming_hourly_demand_pickup")
     return hourly_demand_from_counts(counts)
+
+
+def live_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickups per zone and hour of 2018, each hour published once it is complete; counts the trips that came too late."""
+    rows = trip_rows(spark, data_dir).where((F.col("pu_zone") < 264) & (F.year("pickup_ts") == 2018))
+    folder = output_folder(spark, "live_zone_demand")
+    closing.start_publishing(rows, folder).awaitTermination()
+    return closing.accounts(spark, folder)
+
+
+# Pickups per zone and hour; none is late if all rows arrive at once.
+LIVE_ZONE_DEMAND_SQL = """
+SELECT pulocationid AS zone_id, date_trunc('hour', tpep_pickup_datetime) AS hour_start, CAST(count(*) AS BIGINT) AS n_trips, CAST(0 AS BIGINT) AS n_late
+FROM yellow_trips WHERE pulocationid < 264 AND year(tpep_pickup_datetime) = 2018 GROUP BY 1, 2
+"""

@@ -156,3 +156,18 @@ def test_zones_without_trips_keep_a_null_cluster(spark, data_root):
     for r in named:
         assert r.cluster == clustered.get(r.zone_id)
     assert any(r.cluster is None for r in named)
+
+
+def test_trip_times_beat_the_usual_pace_of_the_hour(spark, sf001):
+    from farebox.operators.cleaning import known_zones, plausible_trips
+    from farebox.plans.common import trips
+
+    rows = models.trip_time_model(spark, sf001).collect()
+    kept = plausible_trips(known_zones(trips(spark, sf001)))
+    held_out = F.weekofyear("pickup_ts") % 4 == 2
+    pace = {r.h: r.pace for r in kept.where(~held_out).groupBy(F.hour("pickup_ts").alias("h")).agg((F.sum("duration_s") / F.sum("trip_distance")).alias("pace")).collect()}
+    assert len(rows) == kept.where(held_out).count() and all(r.prediction >= 0 for r in rows)
+    plain = np.mean([abs(pace[r.pickup_ts.hour] * r.trip_distance - r.duration_s) for r in rows])
+    assert np.mean([abs(r.prediction - r.duration_s) for r in rows]) < 0.9 * plain
+    asked = {}
+    assert all(asked.setdefault(r[:4], r.prediction) == r.prediction for r in rows)

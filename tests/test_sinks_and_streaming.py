@@ -237,3 +237,30 @@ def test_stream_takes_snapshots_while_it_runs(spark, tmp_path, sf001):
     start_keyed(updates, folder, keys=keys, snapshot_every=2).awaitTermination()
     assert batches_since_snapshot(spark, folder) == 1  # the third batch
     assert canon(current(spark, folder, keys, updates.schema).collect()) == canon(demand.zone_flow_by_hour(conform_trips(table)).collect())
+
+
+def test_hours_close_once_and_late_rows_are_kept(spark, tmp_path):
+    from farebox.streaming import closing
+
+    # Pickups made up for this test, in the order of their arrival; the second batch closes 1 January.
+    batches = [["01-01 10:05", "01-01 10:55", "01-02 09:00"], ["01-01 10:10", "01-03 11:00"], ["01-01 10:59", "01-01 12:00", "01-03 10:59"], ["01-05 11:59:59"]]
+    folder, source = str(tmp_path / "live"), str(tmp_path / "arriving")
+    schema = "pu_zone int, pickup_ts timestamp_ntz"
+
+    def deliver(rows):
+        table = spark.createDataFrame([(7, f"2018-{r}") for r in rows], "pu_zone int, at string").select("pu_zone", F.col("at").cast("timestamp_ntz").alias("pickup_ts"))
+        table.coalesce(1).write.mode("append").parquet(source)
+        closing.start_publishing(spark.readStream.schema(schema).parquet(source), folder).awaitTermination()  # a restart for every batch
+        return {(str(r.hour_start)[5:13], r.n_trips) for r in closing.published(spark, folder).collect()}
+
+    assert deliver(batches[0]) == set()
+    assert deliver(batches[1]) == {("01-01 10", 3)}
+    assert deliver(batches[2]) == {("01-01 10", 3)}
+    assert {(str(r.hour_start)[5:13], r.n_trips) for r in closing.open_hours(spark, folder).collect()} == {
+        ("01-01 12", 1), ("01-02 09", 1), ("01-03 10", 1), ("01-03 11", 1)}
+    assert deliver(batches[3]) == {("01-01 10", 3), ("01-01 12", 1), ("01-02 09", 1), ("01-03 10", 1)}
+    assert [str(r.pickup_ts) for r in closing.late_rows(spark, folder).collect()] == ["2018-01-01 10:59:00"]
+    # A batch that comes again, as after a stop, changes nothing.
+    closing.take_batch(spark.read.schema(schema).parquet(source), 3, folder, 48)
+    got = {str(r.hour_start)[5:13]: (r.n_trips, r.n_late) for r in closing.accounts(spark, folder).collect()}
+    assert got == {"01-01 10": (4, 1), "01-01 12": (1, 0), "01-02 09": (1, 0), "01-03 10": (1, 0), "01-03 11": (1, 0), "01-05 11": (1, 0)}

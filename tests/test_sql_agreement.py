@@ -69,6 +69,7 @@ PAIRS = [
     (trips.parameterised_trip_query, trips.PARAMETERISED_TRIP_QUERY_SQL),
     (trips.trip_extract_quality, trips.TRIP_EXTRACT_QUALITY_SQL),
     (maps.zone_names, maps.ZONE_NAMES_ONLY_SQL),
+    (streaming.live_zone_demand, streaming.LIVE_ZONE_DEMAND_SQL),
     (planning.zone_wait_times, planning.ZONE_WAIT_TIMES_SQL),
     (planning.shared_ride_potential, planning.SHARED_RIDE_POTENTIAL_SQL),
     (maps.route_layer_hour, maps.ROUTE_LAYER_HOUR_SQL),
