@@ -111,10 +111,16 @@ def shard(docs: DataFrame, shards: int = 8, bits: int = BITS) -> DataFrame:
         "slot", F.expr(f"position - (shard * total + {shards - 1}) div {shards}"))
 
 
-def write_shards(docs: DataFrame, placed: DataFrame, path: str) -> None:
-    """Write the documents as one Parquet file per shard, rows in slot order."""
-    rows = docs.join(placed.select("doc_id", "shard", "slot"), "doc_id")
-    rows.repartition("shard").sortWithinPartitions("shard", "slot").drop("slot").write.partitionBy("shard").parquet(path)
+def write_shards(docs: DataFrame, path: str, shards: int = 8, bits: int = BITS) -> None:
+    """Write the documents as one Parquet file per shard, in folders ``shard=0`` and so on, rows in slot order.
+
+    Rows are told apart by a number of their own, so those without id or with equal ids are written once
+    each. An input column ``shard`` is replaced.
+    """
+    rows = materialise(docs.drop("shard").select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")))
+    placed = shard(rows.select(F.col("row").alias("doc_id"), "doc.text", "doc.lang", "doc.source"), shards, bits)
+    ordered = rows.join(placed.select(F.col("doc_id").alias("row"), "shard", "slot"), "row").repartition("shard").sortWithinPartitions("shard", "slot")
+    ordered.select("doc.*", "shard").write.partitionBy("shard").parquet(path)
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -223,9 +224,69 @@ def test_shards_are_even_and_gapless(docs, rows):
     assert sorted(r.doc_id for r in got) == [i for i, *_ in rows]
 
 
+def test_documents_lie_in_shards_in_the_order_of_a_hilbert_curve(docs, rows):
+    for dims, bits in ((2, 3), (3, 2)):
+        cells = np.stack(np.meshgrid(*[np.arange(1 << bits)] * dims), -1).reshape(-1, dims)
+        walk = cells[np.argsort(sharding.hilbert_index(cells, bits))]
+        assert (np.abs(np.diff(walk, axis=0)).sum(1) == 1).all()  # every step leads to a neighbour
+
+    def spread(value, values):
+        return sorted(values, key=lambda v: (v is not None, v or "")).index(value) * 256 // len(values)
+
+    langs, sources = ({r[k] for r in rows} for k in (2, 3))
+    cells = np.array([(spread(lang, langs), spread(source, sources), min(255, int(math.log2(len((t or "").encode()) + 1) * 256 / 40))) for _, t, lang, source, _ in rows])
+    want = [rows[k][0] for k in np.lexsort(([r[0] for r in rows], sharding.hilbert_index(cells)))]
+    assert [r.doc_id for r in sorted(sharding.shard(docs).collect(), key=lambda r: (r.shard, r.slot))] == want
+
+
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    # Made up: rows without id, with equal ids, and equal in everything.
+    table = [(None, "a", "en", "x", 9), (None, "a", "en", "x", 9), (1, "b", None, None, 9), (1, None, "de", "x", 9), *[(k, "t" * k, "en", "y", 9) for k in range(40)]]
+    sharding.write_shards(spark.createDataFrame(table, "doc_id long, text string, lang string, source string, shard int"), f"{tmp_path}/shards")
+    got = spark.read.parquet(f"{tmp_path}/shards")
+    assert Counter(tuple(r) for r in got.select("doc_id", "text", "lang", "source").collect()) == Counter(r[:4] for r in table)
+    assert sorted(r["count"] for r in got.groupBy("shard").count().collect()) == [5] * 4 + [6] * 4
+
+
+def test_targets_follow_weights_and_limits(spark):
+    sizes = {"a": 100, "b": 1000, "c": 60, "d": 700, None: 5000}
+    docs = spark.createDataFrame([(k, "w " * (n // 10), s) for k, (s, n) in enumerate((s, n) for s, n in sizes.items() for _ in range(10))], "doc_id long, text string, source string")
+    weights, left, targets = dict(zip(sizes, (3, 1, 2, 3, 1), strict=True)), 1.5 * sum(sizes.values()), {}
+    while True:  # share out; whoever is above twice its size gets just that, and the rest is shared anew
+        level = left / sum(w for s, w in weights.items() if s not in targets)
+        full = [s for s, w in weights.items() if s not in targets and w * level > 2 * sizes[s]]
+        if not full:
+            break
+        targets |= {s: 2 * sizes[s] for s in full}
+        left = 1.5 * sum(sizes.values()) - sum(targets.values())
+    targets |= {s: w * level for s, w in weights.items() if s not in targets}
+    got = {r.source: r.target for r in mixing.mix(docs).select("source", "target").distinct().collect()}
+    assert set(got) == set(targets) and all(math.isclose(got[s], t) for s, t in targets.items())
+
+
+def test_pieces_have_the_highest_score_of_all_segmentations():
+    # A vocabulary made up for this test: single letters cheap to beat, and longer pieces that overlap.
+    rnd = random.Random(8)
+    single = [bytes([b]) for b in range(256)]
+    longer = sorted({p.encode() for p in [" a", " ab", "ab", "ba", "aba", "bab", "abab", "baa", "cab", " c", "ca", "bca"]})
+    names = [*single, b" ", b"a", b"b", b"c", *longer]
+    scores = np.array([0.0] * 256 + [-rnd.uniform(3, 5) for _ in range(4)] + [-rnd.uniform(4, 8) for _ in longer])
+    vocabulary = pieces.Vocabulary(names, scores, np.arange(256), np.arange(len(names)) >= 256)
+    table = dict(zip(names[256:], scores[256:], strict=True))
+    texts = [" ".join("".join(rnd.choices("abc", k=rnd.randint(1, 9))) for _ in range(3)) for _ in range(100)]
+    for text, ids in zip(texts, vocabulary.encode(texts).to_pylist(), strict=True):
+        line = f" {text}".encode()
+        best = [0.0, *[-math.inf] * len(line)]
+        for end in range(1, len(line) + 1):
+            best[end] = max(best[k] + table.get(line[k:end], -math.inf) for k in range(end))
+        assert b"".join(names[i] for i in ids) == line and math.isclose(sum(scores[i] for i in ids), best[-1])
+
+
 @pytest.mark.parametrize("job", [
     repeated_text.without_repeats, near_duplicates.near_duplicates, quality.good_documents, mixing.mixed_documents,
+    lambda d: pieces.encode_texts(d, pieces.default_vocabulary()), lambda d: token_counts.count_tokens(d, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")),
+    lambda d: top_k.exact_top_k(d.select(F.col("doc_id").alias("vec_id"), F.array(F.lit(1.0)).alias("embedding")), F.lit(True)),
     sharding.shard, lambda d: language_model.score(d, F.lit(True)), lambda d: language_id.identify(d, *language_id.learn(d)),
-], ids=["repeats", "near", "quality", "mix", "shard", "score", "language"])
+], ids=["repeats", "near", "quality", "mix", "pieces", "tokens", "top", "shard", "score", "language"])
 def test_empty_table_gives_no_rows(no_docs, job):
     assert job(no_docs).count() == 0
