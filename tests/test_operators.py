@@ -137,7 +137,7 @@ def test_zone_names_pick_least_name(spark):
 
 def test_clusters_are_contiguous_means(spark):
     totals = spark.createDataFrame([(1, 10.0), (2, 11.0), (3, 50.0), (4, 51.0)], "zone_id int, avg_total double")
-    clustered = clustering.cluster_zones(totals, k=2, seed=1)
+    clustered = clustering.cluster_zones(totals, k=2)
     assert {r.zone_id: r.cluster for r in clustered.collect()} == {1: 0, 2: 0, 3: 1, 4: 1}
     centres = {r.cluster: r.center for r in clustering.cluster_centers(clustered).collect()}
     assert centres == {0: 10.5, 1: 50.5}
