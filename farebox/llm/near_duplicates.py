@@ -1,9 +1,15 @@
-"""Near-duplicate texts: an n-gram Jaccard join with MinHash bands.
+"""Near-duplicate texts: an n-gram Jaccard join over a MinHash forest.
 
-A text is the set of its runs of five words (a shorter text is one run). Its
-MinHash signature is cut into bands of equal length, called trees here; texts that
-agree in a whole band, a node, are candidates. Bands are as long as they can be while
-a pair right at the similarity threshold still meets in one with the target recall.
+A text is the set of its runs of five words (a shorter text is one run). In each tree
+of the forest a text is filed under a sequence of MinHash values, so texts that agree
+in a prefix of it share a node of a prefix tree. Texts that share a node are candidates.
+
+Long prefixes bring few false candidates, short ones miss few links. Matching starts
+from the longest prefixes and shortens them until the target recall is reached, both
+by calculation and as measured on the corpus itself: every text has a made-up partner
+right at the threshold, the same text without a fifth of its runs, and the longest
+prefix at which the two meet in some tree is noted while the text is signed. (The
+measurement alone could err on a corpus that is mostly copies of one text.)
 
 Candidates are verified exactly, node by node. Large nodes are cut into blocks, and
 each pair of blocks is compared as a matrix product of word-run occurrences, so any
@@ -42,14 +48,21 @@ from farebox.llm.common import (
 RUN = 5  # words
 THRESHOLD = 0.8
 TREES = 8
+DEPTH = 4  # MinHash values per tree, the longest prefix
+RECALL = 0.999
 BLOCK = 1024  # texts of a node compared at once with as many others
 COLUMNS = 4096  # word runs per step of a comparison
 
 
-def prefix_length(threshold: float, trees: int, recall: float, longest: int = 8) -> int:
-    """The longest prefix with which a pair at the threshold meets in some tree with the given probability."""
-    for length in range(longest, 1, -1):
-        if 1 - (1 - threshold**length) ** trees >= recall:
+def prefix_length(met: dict[int, int], threshold: float, trees: int, depth: int, recall: float) -> int:
+    """The longest prefix that finds enough of the pairs at the threshold.
+
+    ``met`` counts texts by the longest prefix that they share with their partners.
+    """
+    total = sum(met.values())
+    for length in range(depth, 1, -1):
+        measured = sum(n for longest, n in met.items() if longest >= length)
+        if 1 - (1 - threshold**length) ** trees >= recall and measured >= recall * total:
             return length
     return 1
 
@@ -69,18 +82,36 @@ def word_runs(flat: np.ndarray, offsets: np.ndarray, run: int = RUN) -> tuple[np
     return mixed(hashed), out_at
 
 
-def tree_nodes(runs: np.ndarray, at: np.ndarray, trees: int, length: int) -> np.ndarray:
-    """The node of each text in each tree (texts x trees); zeros for texts without words."""
-    out = np.zeros((len(at) - 1, trees), np.uint64)
+def signatures(runs: np.ndarray, at: np.ndarray, values: int) -> np.ndarray:
+    """MinHash values of the texts (texts x values); zeros for texts without words."""
+    out = np.zeros((len(at) - 1, values), np.uint32)
     filled = np.flatnonzero(np.diff(at))
-    if not len(filled):
-        return out.astype(np.int64)
-    factors = mixed(np.arange(1, trees * length + 1, dtype=np.uint64)) | np.uint64(1)
-    for k, factor in enumerate(factors):
-        least = np.minimum.reduceat(runs * factor, at[filled])
-        tree = k // length
-        out[filled, tree] = mixed(out[filled, tree] * np.uint64(31) + least + np.uint64(tree + 1))
-    return out.view(np.int64)
+    if len(filled):
+        for k, factor in enumerate(mixed(np.arange(1, values + 1, dtype=np.uint64)) | np.uint64(1)):
+            out[filled, k] = mixed(np.minimum.reduceat(runs * factor, at[filled])).astype(np.uint32)
+    return out
+
+
+def partners(runs: np.ndarray, at: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Runs of a made-up partner for each text: a part of its own, as few as the threshold allows."""
+    row = np.repeat(np.arange(len(at) - 1), np.diff(at))
+    order = np.lexsort((runs, row))
+    runs, row = runs[order], row[order]
+    new = np.append(True, (runs[1:] != runs[:-1]) | (row[1:] != row[:-1]))[: len(runs)]
+    runs, row = runs[new], row[new]
+    n = np.bincount(row, minlength=len(at) - 1)
+    start = np.append(0, np.cumsum(n))
+    # Where the gap begins depends on all runs, so that similar texts lose different ones.
+    sums = np.append(np.uint64(0), np.cumsum(runs, dtype=np.uint64))
+    gap = (mixed(sums[start[1:]] - sums[start[:-1]]) % np.maximum(n, 1).astype(np.uint64)).astype(np.int64)
+    kept = (np.arange(len(runs)) - start[row] - gap[row]) % n[row] < np.ceil(threshold * n - 1e-9)[row]
+    return runs[kept], np.append(0, np.cumsum(np.bincount(row[kept], minlength=len(at) - 1)))
+
+
+def shared_prefix(one: np.ndarray, other: np.ndarray, depth: int) -> np.ndarray:
+    """The longest prefix that the texts' signatures share with the others' in any tree."""
+    same = (one == other).reshape(len(one), -1, depth)
+    return np.logical_and.accumulate(same, axis=2).sum(2).max(1)
 
 
 def _similar(sets: list[np.ndarray], threshold: float) -> np.ndarray:
@@ -136,36 +167,45 @@ def join_up(edges: DataFrame) -> DataFrame:
             return groups
 
 
-def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, recall: float = 0.999) -> DataFrame:
+def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, trees: int = TREES, depth: int = DEPTH, recall: float = RECALL) -> DataFrame:
     """Per document: text_id (first document with the same text), class_id (first of its group) and n_links.
 
     ``n_links`` counts the other texts that are similar to the document's own.
     """
     ship_package()
-    length = prefix_length(threshold, trees, recall)
     docs = docs.select("doc_id", "text")
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", 1_000_000):
-            nodes = tree_nodes(*word_runs(*text_bytes(b.column("text"))), trees, length)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(b.num_rows + 1) * trees, pa.int32()), pa.array(nodes.ravel()))
-            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("same"), lists], ["doc_id", "same", "nodes"])
+            runs, at = word_runs(*text_bytes(b.column("text")))
+            signed = signatures(runs, at, trees * depth)
+            met = shared_prefix(signed, signatures(*partners(runs, at, threshold), trees * depth), depth)
+            wordless = np.diff(at) == 0
+            ends = pa.array(np.arange(b.num_rows + 1) * trees * depth, pa.int32(), mask=np.append(wordless, False))
+            lists = pa.ListArray.from_arrays(ends, pa.array(signed.view(np.int32).ravel()))
+            yield pa.RecordBatch.from_arrays([b.column("doc_id"), b.column("same"), lists, pa.array(met, pa.int32(), mask=wordless)],
+                                             ["doc_id", "same", "signature", "met"])
 
     given = docs.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).withColumn("same", F.md5("text"))
-    signed = materialise(given.mapInArrow(sign, "doc_id long, same string, nodes array<long>"))
-    texts = materialise(signed.groupBy("same").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n")))
+    signed = materialise(given.mapInArrow(sign, "doc_id long, same string, signature array<int>, met int"))
+    texts = materialise(signed.groupBy("same").agg(F.min("doc_id").alias("text_id"), F.count("*").alias("n"), F.min("met").alias("met")))
+    met = {r["met"]: r["n"] for r in texts.where("met IS NOT NULL").groupBy("met").agg(F.count("*").alias("n")).collect()}
+    length = prefix_length(met, threshold, trees, depth, recall)
+    prefixes = F.array(*[F.xxhash64(F.slice("signature", tree * depth + 1, length)) for tree in range(trees)])
+    # Only a text's first document takes part in comparisons.
+    nodes = F.when((F.col("doc_id") == F.col("text_id")) & F.col("signature").isNotNull(), prefixes).alias("nodes")
     # A text with more than its thousandth of all documents is frequent. There are fewer than a thousand of these,
     # so they are looked up where the documents are instead of gathering all copies of one text in a task.
     frequent = texts.where(F.col("n") > signed.count() / 1000).select("same", "text_id")
     looked_up = signed.join(F.broadcast(frequent), "same", "left")
     members = materialise(
-        looked_up.where("text_id IS NOT NULL").select("doc_id", "text_id", "nodes", F.lit(True).alias("frequent")).unionByName(
-            looked_up.where("text_id IS NULL").drop("text_id").join(texts, "same").select("doc_id", "text_id", "nodes", F.lit(False).alias("frequent")))
+        looked_up.where("text_id IS NOT NULL").select("doc_id", "text_id", nodes, F.lit(True).alias("frequent")).unionByName(
+            looked_up.where("text_id IS NULL").drop("text_id").join(texts.drop("met"), "same").select("doc_id", "text_id", nodes, F.lit(False).alias("frequent")))
     )
 
     # Nodes with at least two different texts, cut into blocks; each text goes to all pairs that its block is in.
-    placed = members.where("doc_id = text_id").dropDuplicates(["text_id"]).select("text_id", "nodes", F.posexplode("nodes").alias("tree", "node"))
-    busy = placed.where("node <> 0").groupBy("tree", "node").agg(F.count("*").alias("n")).where("n > 1")
+    placed = members.where("nodes IS NOT NULL").dropDuplicates(["text_id"]).select("text_id", "nodes", F.posexplode("nodes").alias("tree", "node"))
+    busy = placed.groupBy("tree", "node").agg(F.count("*").alias("n")).where("n > 1")
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     work = materialise(
         placed.join(busy, ["tree", "node"]).withColumns({"blocks": blocks, "block": F.pmod(F.xxhash64("text_id"), blocks).cast("int")})

@@ -96,6 +96,37 @@ def test_many_near_copies_stay_one_group(spark):
     assert found.agg(F.min("n_links"), F.max("class_id")).first()[:] == (1499, 0)
 
 
+def test_partners_lie_at_the_threshold_and_prefixes_are_shortened_until_most_meet():
+    rnd = np.random.default_rng(3)
+    sizes = rnd.integers(5, 300, 3000)
+    at = np.append(0, np.cumsum(sizes))
+    runs = rnd.integers(0, 2**63, at[-1], dtype=np.uint64)
+    runs[at[7] : at[8]] = runs[at[7]]  # a text that repeats one run
+    kept, kept_at = near_duplicates.partners(runs, at, 0.8)
+    for k in range(len(sizes)):
+        own, part = set(runs[at[k] : at[k + 1]].tolist()), set(kept[kept_at[k] : kept_at[k + 1]].tolist())
+        assert part <= own
+        assert len(part) == math.ceil(0.8 * len(own) - 1e-9)
+    signed, others = (near_duplicates.signatures(*x, 40) for x in ((runs, at), (kept, kept_at)))
+    longest = near_duplicates.shared_prefix(signed, others, 4)
+    for length in range(1, 5):  # as often as independent MinHash values would agree
+        assert abs((longest >= length).mean() - (1 - (1 - 0.81**length) ** 10)) < 0.01
+    met = dict(Counter(longest.tolist()))
+    assert [near_duplicates.prefix_length(met, 0.8, 10, 4, recall) for recall in (0.98, 0.998, 0.9999)] == [4, 3, 2]
+    assert near_duplicates.prefix_length(met | {2: 500}, 0.8, 10, 4, 0.98) == 2  # the corpus does worse than calculated
+    assert near_duplicates.prefix_length({}, 0.8, 10, 4, 0.999) == 3
+
+
+def test_pairs_at_the_threshold_are_found(spark):
+    rnd = random.Random(11)
+    texts = []
+    for i in range(0, 2000, 2):  # 96 runs, of which the shorter text has 77 (80.2%)
+        words = [f"{i}x{rnd.random()}" for _ in range(100)]
+        texts += [(i, " ".join(words)), (i + 1, " ".join(words[:81]))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"))
+    assert found.where("n_links = 1 AND class_id = doc_id - doc_id % 2").count() >= 0.997 * len(texts)
+
+
 def test_top_k_equals_brute_force(spark):
     rnd = random.Random(1)
     vectors = [(i, [rnd.gauss(0, 0.3) for _ in range(20)]) for i in range(300)]
