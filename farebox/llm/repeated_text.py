@@ -11,11 +11,14 @@ alone, so wherever a string occurs, it has its anchor at the same place in it.
 1. Anchors are dealt by seed hash; those seen in one document only are dropped.
 2. For the others, the bytes around the anchor (everything a string with that anchor
    can span) are dealt by the same hash and sorted by what follows the anchor.
-   Suffixes with a common prefix then form intervals, nested by prefix length. Going
-   from long prefixes to short ones, each interval is split by how far its members
-   also agree to the left, and members whose smallest fellow comes from an earlier
-   document are repeats.
-3. The repeated ranges are joined per document and cut out.
+   Surroundings without any shared string of ``LENGTH`` bytes are sorted out.
+3. A scan with a stack finds the intervals of suffixes with a common prefix, nested by
+   its length. Within each, the same scan over what precedes the anchors tells which
+   members also agree to the left, and how far. Where members differ on both sides,
+   they are a maximal repeat; those of all but its earliest document are cut.
+
+:func:`repeat_groups` lists the maximal repeats with all their occurrences, the first
+ones included.
 
 Equal surroundings are compared once per task before they travel, so a passage that
 very many documents share costs one entry per task, not per document.
@@ -44,6 +47,7 @@ from farebox.llm.common import (
     STEP,
     STEP_BACK,
     dealt,
+    materialise,
     mixed,
     pack,
     powers,
@@ -130,50 +134,102 @@ def _whole(around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return (around[:, LENGTH:] != NOTHING).sum(1), (around[:, :LENGTH] != NOTHING).sum(1)
 
 
+def intervals(common: list[int], least: int) -> Iterator[tuple[int, int, int]]:
+    """Runs (start, end, depth) of sorted strings whose common prefix is ``depth``, at least ``least``, and longer for no wider run.
+
+    ``common`` holds the length of the prefix that each string shares with the one before it.
+    """
+    stack: list[tuple[int, int]] = []
+    for end, depth in enumerate([*common[1:], -1], 1):
+        start = end - 1
+        while stack and stack[-1][1] > depth:
+            start, inner = stack.pop()
+            if inner >= least:
+                yield start, end, inner
+        if not stack or stack[-1][1] < depth:
+            stack.append((start, depth))
+
+
+def _common(strings: np.ndarray, length: np.ndarray) -> np.ndarray:
+    """How long a prefix each of the sorted strings shares with the one before it."""
+    same = strings[1:] == strings[:-1]
+    shared = np.where(same.all(1), strings.shape[1], same.argmin(1))
+    return np.append(0, np.minimum(shared, np.minimum(length[1:], length[:-1])))
+
+
+def maximal_repeats(around: np.ndarray) -> Iterator[tuple[np.ndarray, int, int]]:
+    """Rows that share a string of at least ``LENGTH`` bytes, and how far it reaches before and after their anchors.
+
+    ``around`` holds different surroundings in order. The string is the longest for these
+    rows: they differ, or the surroundings end, on either side of it.
+    """
+    before, after = _whole(around)
+    common = _common(around[:, :LENGTH], after)
+    backwards = around[:, LENGTH:]
+    rank = np.empty(len(around), np.int64)
+    rank[_in_order(backwards, np.zeros(len(around), np.int64))] = np.arange(len(around))
+    for start, end, follows in intervals(common.tolist(), SEED):
+        rows = start + np.argsort(rank[start:end])
+        for a, z, precedes in intervals(_common(backwards[rows], before[rows]).tolist(), LENGTH - follows):
+            group = rows[a:z]
+            if common[group.min() + 1 : group.max() + 1].min() == follows:  # otherwise a longer string has the same rows
+                yield group, precedes, follows
+
+
+def _with_shared_strings(around: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which of the ordered surroundings have a string of ``LENGTH`` bytes in common with another document's."""
+    before, after = _whole(around)
+    common = _common(around[:, :LENGTH], after)
+    left, found = np.zeros(len(doc), np.uint64), np.zeros(len(doc), bool)
+    for back in range(BEFORE + 1):  # strings that start ``back`` bytes before the anchor
+        if back:
+            left = mixed(left * np.uint64(STEP) + BYTE_CODES[around[:, LENGTH + back - 1]])
+        inside = np.flatnonzero((before >= back) & (after >= LENGTH - back))
+        if len(inside) < 2:
+            continue
+        key = mixed(left[inside] ^ mixed(np.cumsum(common < LENGTH - back).astype(np.uint64)[inside]))
+        by_key = np.lexsort((doc[inside], key))
+        rows, key = inside[by_key], key[by_key]
+        cuts = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        ends = np.append(cuts[1:], len(rows))
+        found[rows[np.repeat(doc[rows[cuts]] != doc[rows[ends - 1]], ends - cuts)]] = True
+    return found
+
+
 def repeats(around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Rows with repeated bytes, and how far these reach before and after the row's anchor."""
     order = _in_order(around, doc)
     around, doc = around[order], doc[order]
     differs = np.append(True, (around[1:] != around[:-1]).any(1))
     first = np.flatnonzero(differs)
-    group = np.cumsum(differs) - 1
     before, after = _whole(around)
 
     # Equal surroundings: all but the earliest document's are repeats as a whole.
-    later = doc > doc[first][group]
+    later = doc > doc[first][np.cumsum(differs) - 1]
     again = later & (before + after >= LENGTH)
     out = [(order[again], before[again], after[again])]
 
-    # Each content's earliest document is left. Neighbours' common prefixes give the intervals.
-    around, doc, before, after, order = (x[~later] for x in (around, doc, before, after, order))
-    follows = around[:, :LENGTH]
-    common = np.append(0, np.where((same := follows[1:] == follows[:-1]).all(1), LENGTH, same.argmin(1)))
-    grouped = common >= SEED
-    grouped[:-1] |= common[1:] >= SEED
-    around, doc, before, after, order, common = (x[grouped] for x in (around, doc, before, after, order, common))
-    furthest, nearest = np.full(len(doc), -1), np.full(len(doc), LENGTH)
-    left = np.zeros(len(doc), np.uint64)
-    for back in range(BEFORE + 1):  # strings that start ``back`` bytes before the anchor
-        if back:
-            left = mixed(left * np.uint64(STEP) + BYTE_CODES[around[:, LENGTH + back - 1]])
-        interval = np.cumsum(common < LENGTH - back).astype(np.uint64)
-        inside = np.flatnonzero((before >= back) & (after >= LENGTH - back))
-        if len(inside) < 2:
-            continue
-        key = mixed(left[inside] ^ mixed(interval[inside]))
-        by_key = np.lexsort((doc[inside], key))
-        rows, key = inside[by_key], key[by_key]
-        new = np.append(True, key[1:] != key[:-1])
-        hit = rows[doc[rows] > doc[rows][new][np.cumsum(new) - 1]]
-        furthest[hit] = back
-        nearest[hit] = np.minimum(nearest[hit], back)
-    hit = furthest >= 0
-    out.append((order[hit], furthest[hit], LENGTH - nearest[hit]))
+    # Each content's earliest document is left.
+    around, doc, order = around[first], doc[first], order[first]
+    near = np.append(False, (around[1:, :SEED] == around[:-1, :SEED]).all(1))
+    near[:-1] |= near[1:]
+    around, doc, order = around[near], doc[near], order[near]
+    shared = _with_shared_strings(around, doc)
+    around, doc, order = around[shared], doc[shared], order[shared]
+    if len(doc):
+        # All ranges of a row hold its anchor, so together they are one range.
+        furthest, reach = np.full(len(doc), -1), np.zeros(len(doc), np.int64)
+        for group, precedes, follows in maximal_repeats(around):
+            cut = group[doc[group] > doc[group].min()]
+            furthest[cut] = np.maximum(furthest[cut], precedes)
+            reach[cut] = np.maximum(reach[cut], follows)
+        hit = furthest >= 0
+        out.append((order[hit], furthest[hit], reach[hit]))
     return tuple(np.concatenate(x) for x in zip(*out, strict=True))
 
 
-def repeated_ranges(docs: DataFrame) -> DataFrame:
-    """doc_id and ``places``: packed (start, end) byte ranges that repeat an earlier document."""
+def _shared_anchors(docs: DataFrame) -> DataFrame:
+    """doc_id and ``places``: packed positions of anchors whose seeds several documents have."""
     ship_package()
     buckets = 2 * shuffle_partitions(docs.sparkSession)
 
@@ -196,15 +252,29 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         kept = np.repeat(several, np.diff(np.append(cuts, len(doc))))
         return _to_documents(doc[kept], place[kept], buckets=buckets)
 
+    packed = "bucket int, payload binary"
+    return _per_document(docs.mapInArrow(find_anchors, packed).groupBy("bucket").applyInArrow(shared_anchors, packed), 1)
+
+
+def _anchors_around(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Surroundings, document and place of every listed anchor of the texts, and its seed's hash."""
+    flat, offsets = text_bytes(batch.column("text"))
+    places = [np.frombuffer(p, np.uint32) for p in batch.column("places").to_pylist()]
+    row = np.repeat(np.arange(batch.num_rows), [len(p) for p in places])
+    at = np.concatenate(places).astype(np.int64) + offsets[row]
+    around = surroundings(flat, offsets, row, at)
+    seeds = np.ascontiguousarray(around[:, :SEED]).view(np.uint64)
+    return around, batch.column("doc_id").to_numpy()[row], at - offsets[row], mixed(seeds[:, 0] ^ mixed(seeds[:, 1]))
+
+
+def repeated_ranges(docs: DataFrame) -> DataFrame:
+    """doc_id and ``places``: packed (start, end) byte ranges that repeat an earlier document."""
+    ship_package()
+    buckets = 2 * shuffle_partitions(docs.sparkSession)
+
     def find_surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in slices(batches, "text", 3_000_000):  # more at once packs better and meets more equals
-            flat, offsets = text_bytes(b.column("text"))
-            places = [np.frombuffer(p, np.uint32) for p in b.column("places").to_pylist()]
-            row = np.repeat(np.arange(b.num_rows), [len(p) for p in places])
-            at = np.concatenate(places).astype(np.int64) + offsets[row]
-            around, doc = surroundings(flat, offsets, row, at), b.column("doc_id").to_numpy()[row]
-            seeds = np.ascontiguousarray(around[:, :SEED]).view(np.uint64)
-            hashed = mixed(seeds[:, 0] ^ mixed(seeds[:, 1]))
+            around, doc, place, hashed = _anchors_around(b)
             # Of equal surroundings in this task only the earliest document's travel; the others are repeats already.
             order = _in_order(around, doc)
             new = np.append(True, (around[order][1:] != around[order][:-1]).any(1))
@@ -212,7 +282,6 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
             again, sent = order[own], order[~own]
             before, after = _whole(around[again])
             again, before, after = (x[before + after >= LENGTH] for x in (again, before, after))
-            place = at - offsets[row]
             known = _to_documents(doc[again], place[again] - before, place[again] + after, buckets=buckets)
             parts = [(k, pack(around[r], doc[r], place[r].astype(np.uint32)))
                      for k, r in ((k, sent[r]) for k, r in dealt(hashed[sent], buckets))]
@@ -231,11 +300,53 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         return pa.concat_tables([known, _to_documents(doc[row], place[row] - before, place[row] + after, buckets=buckets)])
 
     packed = "bucket int, payload binary"
-    shared = _per_document(docs.mapInArrow(find_anchors, packed).groupBy("bucket").applyInArrow(shared_anchors, packed), 1)
-    around = docs.join(shared, "doc_id").mapInArrow(find_surroundings, f"{packed}, known boolean")
+    around = docs.join(_shared_anchors(docs), "doc_id").mapInArrow(find_surroundings, f"{packed}, known boolean")
     return _per_document(around.groupBy("bucket").applyInArrow(compare, packed), 2)
 
 
+def repeat_groups(docs: DataFrame) -> DataFrame:
+    """Passages that several documents have: one row per occurrence (group_id, doc_id, start_byte, end_byte), first ones included.
+
+    A passage is as long as all its occurrences agree, up to the surroundings of an
+    anchor (84 bytes). A longer one is listed as several passages that overlap.
+    """
+    ship_package()
+    docs = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    buckets = 2 * shuffle_partitions(docs.sparkSession)
+
+    def list_occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in slices(batches, "text", 1_000_000):
+            around, doc, place, hashed = _anchors_around(b)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((hashed % np.uint64(buckets)).astype(np.int32)), pa.array([r.tobytes() for r in around], pa.binary()), pa.array(doc), pa.array(place)],
+                ["bucket", "around", "doc_id", "place"])
+
+    def name_groups(group: pa.Table) -> pa.Table:
+        contents = sorted(group["around"].to_pylist())
+        around = np.frombuffer(b"".join(contents), np.uint8).reshape(len(contents), -1)
+        before, after = _whole(around)
+        alone = ((np.array([k]), int(before[k]), int(after[k])) for k in np.flatnonzero(before + after >= LENGTH))
+        out = []
+        for rows, precedes, follows in (*alone, *maximal_repeats(around)):
+            row = around[rows[0]]
+            passage = np.concatenate([row[LENGTH : LENGTH + precedes][::-1], row[:follows]])
+            # Only if the passage itself picks the anchor, all its occurrences have it.
+            if precedes in anchors(passage, np.array([0, len(passage)]))[0]:
+                name = int.from_bytes(hashlib.sha256(passage.tobytes()).digest()[:8], "big", signed=True)
+                out += [(name, contents[k], precedes, follows) for k in rows]
+        columns = zip(*out, strict=True) if out else [[]] * 4
+        return pa.table([pa.array(c, t) for c, t in zip(columns, [pa.int64(), pa.binary(), pa.int64(), pa.int64()], strict=True)],
+                        ["group_id", "around", "precedes", "follows"])
+
+    found = materialise(docs.join(_shared_anchors(docs), "doc_id").mapInArrow(list_occurrences, "bucket int, around binary, doc_id long, place long"))
+    groups = found.select("bucket", "around").distinct().groupBy("bucket").applyInArrow(
+        name_groups, "group_id long, around binary, precedes long, follows long")
+    occurrences = materialise(groups.join(found, "around").select(
+        "group_id", "doc_id", (F.col("place") - F.col("precedes")).alias("start_byte"), (F.col("place") + F.col("follows")).alias("end_byte")).distinct())
+    several = occurrences.groupBy("group_id").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("z")).where("a < z").select("group_id")
+    return occurrences.join(several, "group_id")
+
+
 def joined(places: bytes | None) -> np.ndarray:
     """Packed ranges as sorted rows (start, end) that neither overlap nor touch."""
     ranges = np.frombuffer(places or b"", np.uint32).reshape(-1, 2).astype(np.int64)

@@ -74,6 +74,28 @@ def test_repeated_text_equals_brute_force(docs, rows):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(data), len(gone), spans, hashlib.sha256(left).hexdigest())
 
 
+def test_repeat_groups_list_every_occurrence(docs, rows):
+    texts = {i: (t or "").encode() for i, t, *_ in rows}
+    groups: dict[int, set] = {}
+    for r in repeated_text.repeat_groups(docs).collect():
+        groups.setdefault(r.group_id, set()).add((r.doc_id, r.start_byte, r.end_byte))
+    assert len(groups) > 10
+    covered: dict[int, set] = {i: set() for i in texts}
+    for places in groups.values():
+        (passage,) = {texts[i][a:z] for i, a, z in places}
+        assert len(passage) >= 50
+        every = {(i, k, k + len(passage)) for i, t in texts.items() for k in range(len(t)) if t.startswith(passage, k)}
+        assert places == every
+        for i, a, z in places:
+            covered[i].update(range(a, z))
+    seen: dict[bytes, set] = {}
+    for i, t in texts.items():
+        for k in range(len(t) - 49):
+            seen.setdefault(t[k : k + 50], set()).add(i)
+    for i, t in texts.items():
+        assert covered[i] == {b for k in range(len(t) - 49) if len(seen[t[k : k + 50]]) > 1 for b in range(k, k + 50)}
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     found = {r.doc_id: r for r in near_duplicates.near_duplicates(docs).collect()}
     first: dict[str, int] = {}
