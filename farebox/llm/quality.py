@@ -17,6 +17,7 @@ input named like a result column are replaced by :func:`measure`.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 from math import log
 
@@ -151,21 +152,24 @@ def fit(measured: DataFrame, rounds: int = 20, tolerance: float = 2e-4) -> dict:
     patterns = materialise(measured.where(~base_failed()).select(*[v.alias(r) for r, v in votes().items()])
                            .groupBy(*rules).agg(F.count("*").alias("n")).coalesce(1))
     model = {"share": PRIOR_GOOD} | {c: dict.fromkeys(rules, p) for c, p in PRIOR.items()}
+    each_vote = F.inline(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("vote")) for r in rules]))
     for _ in range(rounds):
-        good = F.col("n") / (1 + F.exp(-log_odds(model)))
-        weights = {"good": good, "bad": F.col("n") - good}
-        sums = patterns.agg(*[
-            F.coalesce(F.sum(F.when(F.col(r) == v, w)), F.lit(0.0)).alias(f"{c} {r} {v}")
-            for c, w in weights.items() for r in rules for v in (-1, 0, 1)
-        ]).first()
-        mass = {c: sum(sums[f"{c} {rules[0]} {v}"] for v in (-1, 0, 1)) for c in weights}
+        # Worked out once per pattern, before that is split into its votes: in each of the sums, the formula would fill the plan.
+        judged = patterns.withColumn("good", F.col("n") / (1 + F.exp(-log_odds(model))))
+        found = judged.select("n", "good", each_vote).groupBy("rule", "vote").agg(
+            F.sum("good").alias("good"), F.sum(F.col("n") - F.col("good")).alias("bad")).collect()
+        sums = dict.fromkeys([(c, r, v) for c in PRIOR for r in rules for v in (-1, 0, 1)], 0.0) | {
+            (c, row["rule"], row["vote"]): row[c] for row in found for c in PRIOR}
+        mass = {c: sum(sums[c, rules[0], v] for v in (-1, 0, 1)) for c in PRIOR}
         share = (mass["good"] + PRIOR_WEIGHT * PRIOR_GOOD) / (mass["good"] + mass["bad"] + PRIOR_WEIGHT)
         change, model = abs(share - model["share"]), {"share": share} | {
-            c: {r: tuple((sums[f"{c} {r} {v}"] + PRIOR_WEIGHT * p) / (mass[c] + PRIOR_WEIGHT)
-                         for v, p in zip((-1, 0, 1), PRIOR[c], strict=True)) for r in rules} for c in weights}
+            c: {r: tuple((sums[c, r, v] + PRIOR_WEIGHT * p) / (mass[c] + PRIOR_WEIGHT)
+                         for v, p in zip((-1, 0, 1), PRIOR[c], strict=True)) for r in rules} for c in PRIOR}
         model["good"] = {r: (min(bad, FALSE_ALARMS), abstain, good) for r, (bad, abstain, good) in model["good"].items()}
         if change < tolerance:
             break
+    else:
+        warnings.warn(f"the share of good texts still moved by {change:.2g} in the last of {rounds} rounds", stacklevel=2)
     return model
 
 
