@@ -205,27 +205,27 @@ def repeats(around: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray
     before, after = _whole(around)
 
     # Equal surroundings: all but the earliest document's are repeats as a whole.
-    later = doc > doc[first][np.cumsum(differs) - 1]
+    content = np.cumsum(differs) - 1
+    later = doc > doc[first][content]
     again = later & (before + after >= LENGTH)
-    out = [(order[again], before[again], after[again])]
 
-    # Each content's earliest document is left.
-    around, doc, order = around[first], doc[first], order[first]
+    # Each content's earliest document is left. It may hold the content more than once; one of these places is compared for all.
+    furthest, reach = np.full(len(first), -1), np.zeros(len(first), np.int64)
+    around, earliest, left = around[first], doc[first], np.arange(len(first))
     near = np.append(False, (around[1:, :SEED] == around[:-1, :SEED]).all(1))
     near[:-1] |= near[1:]
-    around, doc, order = around[near], doc[near], order[near]
-    shared = _with_shared_strings(around, doc)
-    around, doc, order = around[shared], doc[shared], order[shared]
-    if len(doc):
+    around, earliest, left = around[near], earliest[near], left[near]
+    shared = _with_shared_strings(around, earliest)
+    around, earliest, left = around[shared], earliest[shared], left[shared]
+    if len(left):
         # All ranges of a row hold its anchor, so together they are one range.
-        furthest, reach = np.full(len(doc), -1), np.zeros(len(doc), np.int64)
         for group, precedes, follows in maximal_repeats(around):
-            cut = group[doc[group] > doc[group].min()]
+            cut = left[group[earliest[group] > earliest[group].min()]]
             furthest[cut] = np.maximum(furthest[cut], precedes)
             reach[cut] = np.maximum(reach[cut], follows)
-        hit = furthest >= 0
-        out.append((order[hit], furthest[hit], reach[hit]))
-    return tuple(np.concatenate(x) for x in zip(*out, strict=True))
+    hit = ~later & (furthest[content] >= 0)
+    return (np.concatenate([order[again], order[hit]]), np.concatenate([before[again], furthest[content[hit]]]),
+            np.concatenate([after[again], reach[content[hit]]]))
 
 
 def _shared_anchors(docs: DataFrame) -> DataFrame:

@@ -74,6 +74,15 @@ def test_repeated_text_equals_brute_force(docs, rows):
         assert (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) == (len(data), len(gone), spans, hashlib.sha256(left).hexdigest())
 
 
+def test_repeated_text_is_cut_at_every_place_of_a_document(spark):
+    rnd = random.Random(3)
+    text = "".join(rnd.choice("abcdefgh") for _ in range(300))  # made up; the second document has it three times
+    docs = spark.createDataFrame([(1, text[100:160]), (2, f"{text} {text} {text}")], "doc_id long, text string")
+    r = repeated_text.without_repeats(docs).where("doc_id = 2").first()
+    left = text[:100] + text[160:]
+    assert (r.n_removed, r.n_spans, r.kept_text) == (180, 3, f"{left} {left} {left}")
+
+
 def test_repeat_groups_list_every_occurrence(docs, rows):
     texts = {i: (t or "").encode() for i, t, *_ in rows}
     groups: dict[int, set] = {}
